@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 import possum
-from possum.operators import cleaning, filters, kpis, options, reports, star
+from possum.operators import baskets, cleaning, filters, kpis, options, quality, reports, sketches, star
 from possum.plans import storage
 from possum.plans.warehouse import Warehouse
 from possum.session import prepare, workspace
@@ -273,3 +273,76 @@ def basket_size_distribution(spark: SparkSession, landing_dir: str) -> DataFrame
 def promo_aov_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = warehouse(spark, landing_dir)
     return reports.promo_aov_by_store(wh.staff_free_view())
+
+
+# -- data quality ------------------------------------------------------------------
+def conflicting_reexports(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.conflicting_reexports(ticket_cleaning(spark, landing_dir))
+
+
+def ticket_line_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return quality.ticket_line_reconciliation(wh.sales_fact(), wh.line_fact())
+
+
+def unknown_store_names(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.unknown_store_names(ticket_cleaning(spark, landing_dir), tables.store_directory(spark, landing_dir))
+
+
+def missing_store_days(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return quality.missing_store_days(wh.staff_free_view(), tables.store_directory(spark, landing_dir))
+
+
+def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    prepare(spark)
+    timed = star.with_store_time(ticket_cleaning(spark, landing_dir), tables.store_directory(spark, landing_dir))
+    return quality.late_arrivals(timed)
+
+
+def product_name_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    prepare(spark)
+    return quality.product_name_conflicts(tables.raw_lines(spark, landing_dir))
+
+
+def refund_chain_roots(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return quality.refund_chain_roots(wh.staff_free_view())
+
+
+# -- approximate aggregates ---------------------------------------------------------
+def approx_daily_tickets(spark: SparkSession, landing_dir: str) -> DataFrame:
+    prepare(spark)
+    timed = star.with_store_time(ticket_cleaning(spark, landing_dir), tables.store_directory(spark, landing_dir))
+    return sketches.approx_daily_tickets(timed)
+
+
+def approx_distinct_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    _, items = views(spark, landing_dir)
+    return sketches.approx_distinct_products(items)
+
+
+def approx_ticket_value_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return sketches.approx_ticket_value_quantiles(wh.staff_free_view())
+
+
+def heavy_hitter_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    prepare(spark)
+    return sketches.heavy_hitter_products(tables.raw_lines(spark, landing_dir))
+
+
+# -- baskets -------------------------------------------------------------------------
+def product_pairs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return baskets.product_pairs(wh.sales_fact(), wh.line_fact())
+
+
+def frequent_itemsets(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return baskets.frequent_itemsets(wh.sales_fact(), wh.line_fact())
+
+
+def association_rules(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return baskets.association_rules(wh.sales_fact(), wh.line_fact())

@@ -539,6 +539,109 @@ FROM sales_view WHERE location_name IS NOT NULL GROUP BY 1
 """, lines=False)
 
 
+CONFLICTING_REEXPORTS = f"""
+WITH {_TICKET_VALUES.strip()},
+t_clean AS (SELECT * EXCLUDE (raw_sale_id, raw_ts) FROM t_values WHERE sale_id IS NOT NULL AND ts IS NOT NULL),
+versions AS (
+  SELECT sale_id, count(*) AS versions FROM (
+    SELECT DISTINCT sale_id, ts, location_name, order_type, subtotal, discount_amount, tax_amount, total,
+      number_of_items, staff_id, voided, refunded, customer_type, original_sale_id, excise_tax, local_tax, state_tax
+    FROM t_clean) GROUP BY sale_id
+)
+SELECT v.sale_id, CAST(v.versions AS BIGINT) AS versions, CAST(count(DISTINCT c.source_file) AS BIGINT) AS files,
+  arg_max(c.source_file, (c.file_time, c.source_file)) AS winning_file,
+  min(c.file_time) AS first_time, max(c.file_time) AS last_time
+FROM versions v JOIN t_clean c USING (sale_id)
+WHERE v.versions >= 2
+GROUP BY v.sale_id, v.versions
+"""
+
+TICKET_LINE_RECONCILIATION = _q("""
+, sums AS (
+  SELECT sale_id, CAST(sum(total) AS DECIMAL(28,4)) AS line_subtotal, CAST(sum(discount) AS DECIMAL(28,4)) AS line_discount,
+    CAST(sum(quantity) AS BIGINT) AS line_items
+  FROM line_fact WHERE sale_id IS NOT NULL GROUP BY sale_id
+)
+SELECT f.sale_id, f.subtotal, s.line_subtotal, f.discount_amount, s.line_discount, f.number_of_items, s.line_items
+FROM fact f JOIN sums s USING (sale_id)
+WHERE abs(f.subtotal - s.line_subtotal) > 0.01 OR abs(f.discount_amount - s.line_discount) > 0.01
+  OR f.number_of_items <> s.line_items
+""")
+
+UNKNOWN_STORE_NAMES = _q("""
+SELECT location_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT sale_id) AS BIGINT) AS tickets
+FROM t_clean
+WHERE location_name IS NULL OR lower(location_name) NOT IN (SELECT lower(trim(location_name)) FROM store_directory)
+GROUP BY location_name
+""", lines=False)
+
+MISSING_STORE_DAYS = _q("""
+, span AS (SELECT min(date) AS lo, max(date) AS hi FROM sales_view),
+store_days AS (
+  SELECT d.store_code, lower(trim(d.location_name)) AS k, CAST(g.day AS DATE) AS date
+  FROM store_directory d, span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) g(day)
+  WHERE d.opened_on <= CAST(g.day AS DATE) AND (d.closed_on IS NULL OR CAST(g.day AS DATE) < d.closed_on)
+)
+SELECT store_code, date FROM store_days sd
+WHERE NOT EXISTS (SELECT 1 FROM sales_view s WHERE lower(trim(s.location_name)) = sd.k AND s.date = sd.date)
+""", lines=False)
+
+LATE_ARRIVALS = _q("""
+SELECT location_name, CAST(date_diff('day', date, CAST(timezone('UTC', file_time) AS DATE)) AS INTEGER) AS delay_days,
+  CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT sale_id) AS BIGINT) AS tickets
+FROM t_cal
+WHERE date_diff('day', date, CAST(timezone('UTC', file_time) AS DATE)) >= 2
+GROUP BY 1, 2
+""", lines=False)
+
+PRODUCT_NAME_CONFLICTS = f"""
+WITH rows AS (
+  SELECT {_title('line_item_id')} AS line_item_id, {_title('product_id')} AS product_id,
+    {_title('product_name')} AS product_name, {_title('category')} AS category
+  FROM pos_lines
+)
+SELECT product_id, list_sort(list_distinct(list(product_name))) AS names,
+  list_sort(list_distinct(list(category))) AS categories, CAST(count(*) AS BIGINT) AS lines
+FROM rows WHERE line_item_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY product_id
+HAVING count(DISTINCT (product_name, category)) > 1
+"""
+
+REFUND_CHAIN_ROOTS = _q("""
+, walk AS (
+  SELECT sale_id AS start_id, original_sale_id AS target, [sale_id] AS seen, CAST(NULL AS VARCHAR) AS root,
+    CAST(NULL AS DATE) AS root_date, 0 AS depth, 'go' AS state
+  FROM sales_view WHERE refunded AND original_sale_id IS NOT NULL
+  UNION ALL
+  SELECT w.start_id, s.original_sale_id,
+    CASE WHEN s.sale_id IS NULL OR list_contains(w.seen, s.sale_id) THEN w.seen ELSE list_append(w.seen, s.sale_id) END,
+    CASE WHEN s.sale_id IS NULL OR list_contains(w.seen, s.sale_id) THEN w.root ELSE s.sale_id END,
+    CASE WHEN s.sale_id IS NULL OR list_contains(w.seen, s.sale_id) THEN w.root_date ELSE s.date END,
+    CASE WHEN s.sale_id IS NULL OR list_contains(w.seen, s.sale_id) THEN w.depth ELSE w.depth + 1 END,
+    CASE WHEN s.sale_id IS NULL THEN 'missing' WHEN list_contains(w.seen, s.sale_id) THEN 'cycle'
+         WHEN s.original_sale_id IS NULL THEN 'end' ELSE 'go' END
+  FROM walk w LEFT JOIN sales_view s ON s.sale_id = w.target
+  WHERE w.state = 'go'
+)
+SELECT start_id AS sale_id, root AS root_sale_id, CAST(depth AS INTEGER) AS depth, state = 'cycle' AS cycle, root_date
+FROM walk WHERE state <> 'go'
+""", lines=False).replace("WITH t_values", "WITH RECURSIVE t_values", 1)
+
+PRODUCT_PAIRS = _q("""
+, live AS (SELECT DISTINCT l.sale_id, l.product_key FROM line_fact l JOIN fact f ON f.sale_id = l.sale_id WHERE NOT f.voided),
+singles AS (SELECT product_key, count(*) AS n FROM live GROUP BY 1),
+nb AS (SELECT count(DISTINCT sale_id) AS baskets FROM live),
+pairs AS (
+  SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS tickets
+  FROM live a JOIN live b ON a.sale_id = b.sale_id AND a.product_key < b.product_key
+  GROUP BY 1, 2 HAVING count(*) >= 5
+)
+SELECT p.product_a, p.product_b, CAST(p.tickets AS BIGINT) AS tickets, CAST(sa.n AS BIGINT) AS tickets_a,
+  CAST(sb.n AS BIGINT) AS tickets_b, CAST(p.tickets AS DOUBLE) * nb.baskets / (CAST(sa.n AS DOUBLE) * sb.n) AS lift
+FROM pairs p JOIN singles sa ON sa.product_key = p.product_a JOIN singles sb ON sb.product_key = p.product_b, nb
+""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name."""
     return {
