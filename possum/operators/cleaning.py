@@ -45,8 +45,11 @@ def _text(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def ticket_values(raw: DataFrame) -> DataFrame:
-    """Typed ticket values for every raw row, unparsable instants left NULL."""
+def ticket_values(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed ticket values for every raw row, unparsable instants left NULL.
+
+    Columns named in ``keep`` (a document id, say) pass through first.
+    """
     df = with_missing_columns(raw, TICKET_RAW_COLUMNS)
     if "file_time" not in df.columns:
         df = df.withColumn("file_time", F.lit(None).cast("timestamp"))
@@ -63,15 +66,15 @@ def ticket_values(raw: DataFrame) -> DataFrame:
     cols["refunded"] = parse_flag(_text(df, "refunded"))
     cols["source_file"] = _text(df, "source_file")
     cols["file_time"] = F.col("file_time").cast("timestamp")
-    return df.select(*[cols[c].alias(c) for c in TICKET_COLUMNS])
+    return df.select(*keep, *[cols[c].alias(c) for c in TICKET_COLUMNS])
 
 
-def clean_tickets(raw: DataFrame) -> DataFrame:
+def clean_tickets(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned ticket rows: non-blank sale id and a parsable instant; repeats kept."""
-    return ticket_values(raw).where(F.col("sale_id").isNotNull() & F.col("ts").isNotNull())
+    return ticket_values(raw, keep).where(F.col("sale_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def reject_tickets(raw: DataFrame) -> DataFrame:
+def reject_tickets(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows that cannot be loaded, with raw id and instant text and a reason."""
     df = with_missing_columns(raw, TICKET_RAW_COLUMNS)
     if "file_time" not in df.columns:
@@ -84,6 +87,7 @@ def reject_tickets(raw: DataFrame) -> DataFrame:
     )
     return (
         df.select(
+            *keep,
             sale_id.alias("sale_id"),
             ts.alias("ts"),
             _text(df, "source_file").alias("source_file"),
@@ -94,7 +98,7 @@ def reject_tickets(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned line rows with product key and coerced measures; repeats kept.
 
     ``product_id`` falls back to the cleaned product name (NULL as '') when the
@@ -121,6 +125,6 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     }
     unit_cost_text = squeeze_blank(_text(df, "unit_cost"))
     cols["unit_cost"] = F.when(unit_cost_text.rlike(NUMBER_PATTERN), unit_cost_text.try_cast(MONEY_TYPE))
-    out = df.select(*[cols[c].alias(c) for c in cols])
+    out = df.select(*keep, *[cols[c].alias(c) for c in cols])
     out = out.withColumn("product_key", product_key(F.col("product_id")))
-    return out.select(*LINE_COLUMNS).where(F.col("line_item_id").isNotNull())
+    return out.select(*keep, *LINE_COLUMNS).where(F.col("line_item_id").isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import possum
 from possum.operators import baskets, cleaning, filters, kpis, options, quality, reports, sketches, star
-from possum.plans import storage
+from possum.plans import intake, storage
 from possum.plans.warehouse import Warehouse
 from possum.session import prepare, workspace
 from possum.sources import tables
@@ -346,3 +346,41 @@ def frequent_itemsets(spark: SparkSession, landing_dir: str) -> DataFrame:
 def association_rules(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = warehouse(spark, landing_dir)
     return baskets.association_rules(wh.sales_fact(), wh.line_fact())
+
+
+# -- landed documents ------------------------------------------------------------------
+def export_file_tickets(spark: SparkSession, landing_dir: str) -> DataFrame:
+    prepare(spark)
+    return intake.document_tickets(tables.export_documents(spark, landing_dir))
+
+
+def export_file_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    prepare(spark)
+    return intake.document_lines(tables.export_documents(spark, landing_dir))
+
+
+def export_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    prepare(spark)
+    return intake.file_audit(tables.export_documents(spark, landing_dir))
+
+
+def api_pull_outcomes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    prepare(spark)
+    return intake.pull_outcomes(tables.export_documents(spark, landing_dir))
+
+
+def merged_warehouse(spark: SparkSession, landing_dir: str) -> Warehouse:
+    """The loaded warehouse with the landed documents merged in, kept apart from the base."""
+    base = warehouse(spark, landing_dir)
+    docs_sig = storage.file_signature(spark, [tables.table_path(landing_dir, tables.DOCUMENTS)])
+    key = hashlib.sha1(f"{landing_signature(spark, landing_dir)}|{docs_sig}".encode("utf-8")).hexdigest()[:16]
+    target = Warehouse(spark, workspace(spark, "merged", key))
+    if not target.is_loaded():
+        intake.apply_documents(
+            target, base, tables.export_documents(spark, landing_dir), tables.store_directory(spark, landing_dir)
+        )
+    return target
+
+
+def warehouse_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return merged_warehouse(spark, landing_dir).sales_fact()

@@ -9,9 +9,11 @@ work the same on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -73,12 +75,24 @@ def publish(df: DataFrame, table_dir: str, version: int | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    # The schema travels with the version: an empty version has no data file
+    # to infer it from.
+    write_text(spark, f"{path}/_schema.json", df.schema.json())
     return path
 
 
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read one table version with the schema it was written with."""
+    text = read_text(spark, f"{path}/_schema.json")
+    reader = spark.read
+    if text:
+        reader = reader.schema(StructType.fromJson(json.loads(text)))
+    return reader.parquet(path)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = current_path(spark, table_dir)
-    return spark.read.parquet(path) if path else None
+    return read_version(spark, path) if path else None
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

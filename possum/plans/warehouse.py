@@ -9,16 +9,23 @@ Layout under one root folder, each table versioned (see ``storage``):
 
 Facts keep the precedence of their row (file time, source file, digest), so
 later merges can tell whether an incoming row is newer than the stored one.
+
+A load or merge writes new versions of every table it touches and then one
+snapshot file naming the version of each table. Readers follow the latest
+snapshot, so a job that dies half way publishes nothing.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.functions import day_name, daypart
 from possum.operators import cleaning, star
+from possum.operators.dedup import latest_per_key
 from possum.plans import storage
 from possum.schemas import (
     DIM_CALENDAR_COLUMNS,
@@ -44,7 +51,10 @@ DIM_CALENDAR = "dim_calendar"
 DIM_STAFF = "dim_staff"
 DIM_PRODUCT = "dim_product"
 QUARANTINE = "ticket_quarantine"
+DOCUMENT_QUARANTINE = "document_quarantine"
 PRODUCT_PRECEDENCE = ["_file_time", "_source_file"]
+SNAPSHOTS = "_snapshots"
+CORE_TABLES = (SALES_FACT, LINE_FACT, DIM_LOCATION, DIM_CALENDAR, DIM_STAFF, DIM_PRODUCT, QUARANTINE)
 
 
 class Warehouse:
@@ -53,19 +63,50 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict[str, str] = {}
+
+    # -- snapshots ----------------------------------------------------------
+    def snapshot(self) -> tuple[int, dict[str, str]]:
+        """(number, table -> version path) of the latest committed snapshot."""
+        found = storage.versions(self.spark, self.table_dir(SNAPSHOTS))
+        if not found:
+            return 0, {}
+        text = storage.read_text(self.spark, storage.version_path(self.table_dir(SNAPSHOTS), found[-1]) + "/tables.json")
+        return found[-1], json.loads(text or "{}")
+
+    def commit(self, number: int | None = None) -> int:
+        """Publish every table written since the last commit in one snapshot."""
+        current, tables = self.snapshot()
+        tables = {**tables, **self._pending}
+        number = current + 1 if number is None else number
+        folder = storage.version_path(self.table_dir(SNAPSHOTS), number)
+        storage.write_text(self.spark, f"{folder}/tables.json", json.dumps(tables, sort_keys=True))
+        storage.write_text(self.spark, f"{folder}/_SUCCESS", "")
+        self._pending = {}
+        return number
 
     # -- table access -------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
-        return storage.read_current(self.spark, self.table_dir(name))
+        path = self.snapshot()[1].get(name)
+        return storage.read_version(self.spark, path) if path else None
+
+    def read_latest(self, name: str) -> DataFrame | None:
+        """A table as written by the current job, before or after its commit."""
+        path = self._pending.get(name) or self.snapshot()[1].get(name)
+        return storage.read_version(self.spark, path) if path else None
 
     def is_loaded(self) -> bool:
-        return all(
-            storage.current_path(self.spark, self.table_dir(t)) is not None
-            for t in (SALES_FACT, LINE_FACT, DIM_LOCATION, DIM_CALENDAR, DIM_STAFF, DIM_PRODUCT, QUARANTINE)
-        )
+        tables = self.snapshot()[1]
+        return all(t in tables for t in CORE_TABLES)
+
+    def publish_table(self, name: str, df: DataFrame, version: int | None = None,
+                 partition_by: list[str] | None = None) -> str:
+        path = storage.publish(df, self.table_dir(name), version, partition_by=partition_by)
+        self._pending[name] = path
+        return path
 
     def _stored(self, name: str, columns: list[str]) -> DataFrame:
         df = self.read(name)
@@ -119,32 +160,81 @@ class Warehouse:
     def load_lines(self, raw_lines: DataFrame) -> None:
         """Full load of line-item exports: line fact and product dimension."""
         cleaned = cleaning.clean_lines(raw_lines)
-        storage.publish(star.current_lines(cleaned).select(*LINE_FACT_COLUMNS, *PRECEDENCE_COLUMNS),
-                        self.table_dir(LINE_FACT))
-        storage.publish(star.product_versions(cleaned).select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE),
-                        self.table_dir(DIM_PRODUCT))
+        self.publish_lines(star.current_lines(cleaned))
+        self.publish_products(star.product_versions(cleaned))
 
     def load(self, raw_tickets: DataFrame, raw_lines: DataFrame, directory: DataFrame) -> "Warehouse":
+        """Full load of both exports, published as one snapshot."""
         self.load_tickets(raw_tickets, directory)
         self.load_lines(raw_lines)
+        self.commit()
         return self
 
     def publish_quarantine(self, rejects: DataFrame, version: int | None = None) -> str:
-        return storage.publish(rejects.select(*REJECT_COLUMNS), self.table_dir(QUARANTINE), version)
+        return self.publish_table(QUARANTINE, rejects.select(*REJECT_COLUMNS), version)
 
     def publish_sales(self, rows: DataFrame, version: int | None = None) -> str:
-        return storage.publish(
-            rows.select(*SALES_FACT_COLUMNS, *PRECEDENCE_COLUMNS),
-            self.table_dir(SALES_FACT),
-            version,
-            partition_by=["sale_date"],
+        return self.publish_table(
+            SALES_FACT, rows.select(*SALES_FACT_COLUMNS, *PRECEDENCE_COLUMNS), version, partition_by=["sale_date"]
         )
 
+    def publish_lines(self, rows: DataFrame, version: int | None = None) -> str:
+        return self.publish_table(LINE_FACT, rows.select(*LINE_FACT_COLUMNS, *PRECEDENCE_COLUMNS), version)
+
+    def publish_products(self, rows: DataFrame, version: int | None = None) -> str:
+        return self.publish_table(DIM_PRODUCT, rows.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE), version)
+
     def publish_ticket_dims(self, rows: DataFrame, version: int | None = None) -> None:
         """Dimensions from ticket fact rows that still carry the cleaned staff_id."""
-        storage.publish(star.dim_location(rows), self.table_dir(DIM_LOCATION), version)
-        storage.publish(star.dim_calendar(rows), self.table_dir(DIM_CALENDAR), version)
-        storage.publish(star.dim_staff(rows), self.table_dir(DIM_STAFF), version)
+        self.publish_table(DIM_LOCATION, star.dim_location(rows), version)
+        self.publish_table(DIM_CALENDAR, star.dim_calendar(rows), version)
+        self.publish_table(DIM_STAFF, star.dim_staff(rows), version)
+
+    # -- keyed upserts --------------------------------------------------------
+    def merge_sales(self, batch_rows: DataFrame, source: "Warehouse | None" = None,
+                    version: int | None = None, newer_only: bool = False) -> None:
+        """Whole-row replacement of the ticket fact by sale_id, plus new dimension rows.
+
+        ``batch_rows`` are derived fact rows (``star.sales_rows``) holding one
+        row per sale. With ``newer_only`` a stored row survives when its
+        precedence is greater than the batch row's (out-of-order arrival);
+        otherwise the batch always wins. Base rows are matched on sale_id
+        across all dates, so a sale whose date changed moves partition.
+        """
+        src = source or self
+        base = src.sales_rows()
+        batch = batch_rows.select(*SALES_FACT_COLUMNS, *PRECEDENCE_COLUMNS)
+        if newer_only:
+            merged = keyed_latest(base.unionByName(batch), "sale_id")
+        else:
+            merged = base.join(batch.select("sale_id"), "sale_id", "left_anti").unionByName(batch)
+        self.publish_sales(merged, version)
+        self.publish_table(DIM_LOCATION, src.dim_location().unionByName(star.dim_location(batch_rows)).distinct(), version)
+        self.publish_table(DIM_CALENDAR, src.dim_calendar().unionByName(star.dim_calendar(batch_rows)).distinct(), version)
+        self.publish_table(DIM_STAFF, src.dim_staff().unionByName(star.dim_staff(batch_rows)).distinct(), version)
+
+    def merge_lines(self, batch_rows: DataFrame, batch_products: DataFrame, source: "Warehouse | None" = None,
+                    version: int | None = None, newer_only: bool = False) -> None:
+        """Whole-row replacement of the line fact by line_item_id; newest product names win."""
+        src = source or self
+        base = src.line_rows()
+        batch = batch_rows.select(*LINE_FACT_COLUMNS, *PRECEDENCE_COLUMNS)
+        if newer_only:
+            merged = keyed_latest(base.unionByName(batch), "line_item_id")
+        else:
+            merged = base.join(batch.select("line_item_id"), "line_item_id", "left_anti").unionByName(batch)
+        self.publish_lines(merged, version)
+        products = src.product_rows().unionByName(batch_products.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE))
+        self.publish_products(
+            latest_per_key(products, ["product_key"], ["_file_time", "_source_file", "product_name", "category"]),
+            version,
+        )
+
+    def copy_table(self, name: str, source: "Warehouse") -> None:
+        """Carry a table of another warehouse into this one unchanged."""
+        path = source.snapshot()[1].get(name)
+        if path is not None:
+            self._pending[name] = path
 
     # -- views --------------------------------------------------------------
     def sales_view(self, register: bool = True) -> DataFrame:
@@ -170,6 +260,11 @@ class Warehouse:
         return view
 
 
+def keyed_latest(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key among stored and incoming rows: greatest precedence wins."""
+    return latest_per_key(rows, [key], PRECEDENCE_COLUMNS).select(*rows.columns)
+
+
 def with_local_parts(fact: DataFrame) -> DataFrame:
     """Calendar parts of each ticket's exact local time; ``date`` is the partition column."""
     return fact.withColumns(
