@@ -10,12 +10,13 @@ team would after the nightly load.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 import possum
-from possum.operators import baskets, cleaning, filters, kpis, options, quality, reports, sketches, star
+from possum.operators import baskets, cleaning, filters, kpis, learning, options, quality, reports, sketches, star
 from possum.plans import intake, storage
 from possum.plans.warehouse import Warehouse
 from possum.session import prepare, workspace
@@ -384,3 +385,48 @@ def merged_warehouse(spark: SparkSession, landing_dir: str) -> Warehouse:
 
 def warehouse_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     return merged_warehouse(spark, landing_dir).sales_fact()
+
+
+# -- learned and statistical analytics ----------------------------------------------------
+def spike_model(spark: SparkSession, landing_dir: str):
+    """Fit (or reuse) the incident model for this landing folder.
+
+    The fitted pipeline and its threshold and held-out evaluation are stored
+    under the warehouse, so scoring jobs reuse one fit.
+    """
+    wh = warehouse(spark, landing_dir)
+    reviews_sig = storage.file_signature(spark, [tables.table_path(landing_dir, tables.REVIEWS)])
+    key = hashlib.sha1(f"{wh.root}|{reviews_sig}".encode("utf-8")).hexdigest()[:16]
+    path = workspace(spark, "models", "spike_detector", key)
+    note = storage.read_text(spark, f"{path}/threshold.json")
+    if note is not None:
+        meta = json.loads(note)
+        return learning.PipelineModel.load(f"{path}/model"), meta["threshold"], meta
+    sales, items = views(spark, landing_dir)
+    store_days = reports.store_day_kpis(sales, items)
+    model, threshold, evaluation = learning.fit_spike_detector(store_days, tables.exception_reviews(spark, landing_dir))
+    model.write().overwrite().save(f"{path}/model")
+    meta = {"threshold": threshold, **evaluation}
+    storage.write_text(spark, f"{path}/threshold.json", json.dumps(meta))
+    return model, threshold, meta
+
+
+def learned_spike_detector(spark: SparkSession, landing_dir: str) -> DataFrame:
+    model, threshold, _ = spike_model(spark, landing_dir)
+    sales, items = views(spark, landing_dir)
+    return learning.score_store_days(model, threshold, reports.store_day_kpis(sales, items))
+
+
+def store_sales_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    sales, items = views(spark, landing_dir)
+    return learning.store_sales_forecast(reports.store_day_kpis(sales, items))
+
+
+def product_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    _, items = views(spark, landing_dir)
+    return learning.product_segments(items)
+
+
+def staff_anomaly_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return learning.staff_anomaly_scores(reports.staff_exception_rates(wh.staff_free_view()))
