@@ -98,6 +98,39 @@ def reject_tickets(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+_RAW_ID = "_raw_sale_id"
+_RAW_TS = "_raw_ts"
+
+
+def split_tickets(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed values of every raw row plus its raw id and instant text.
+
+    Feed the result to :func:`loadable_of` and :func:`rejects_of` to clean a
+    batch once and split it into loadable rows and quarantined rows.
+    """
+    df = with_missing_columns(raw, TICKET_RAW_COLUMNS)
+    df = df.withColumns({_RAW_ID: _text(df, "sale_id"), _RAW_TS: _text(df, "ts")})
+    return ticket_values(df, keep=(*keep, _RAW_ID, _RAW_TS))
+
+
+def loadable_of(values: DataFrame) -> DataFrame:
+    """Rows of :func:`split_tickets` with a sale id and a parsable instant."""
+    return values.where(F.col("sale_id").isNotNull() & F.col("ts").isNotNull()).drop(_RAW_ID, _RAW_TS)
+
+
+def rejects_of(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of :func:`split_tickets` that cannot be loaded, with raw text and a reason."""
+    reason = F.when(F.col("sale_id").isNull(), F.lit(REASON_MISSING_ID)).otherwise(F.lit(REASON_BAD_TS))
+    return values.where(F.col("sale_id").isNull() | F.col("ts").isNull()).select(
+        *keep,
+        F.col(_RAW_ID).alias("sale_id"),
+        F.col(_RAW_TS).alias("ts"),
+        "source_file",
+        "file_time",
+        reason.alias("reason"),
+    )
+
+
 def clean_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned line rows with product key and coerced measures; repeats kept.
 

@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from possum.operators.star import lines_with_tickets
+
 ALL = "all"
 WINDOW_DAYS = 7
 PRIOR_WEEK_DAYS = 7
@@ -124,6 +126,20 @@ def filtered_items(items: DataFrame, filtered_sales: DataFrame, state: FilterSta
     return out.where(cats) if cats is not None else out
 
 
+def window_lines(line_fact: DataFrame, filtered_sales: DataFrame, state: FilterState = DEFAULT_FILTERS) -> DataFrame:
+    """:func:`filtered_items` computed from the line fact and the filtered tickets.
+
+    Equal to filtering the items view, but only the window's lines are
+    joined to their tickets: the line fact is first semi-joined with the
+    window's sale ids (small, so broadcast at run time), then the ticket
+    columns come from the filtered tickets themselves.
+    """
+    cats = category_predicate(state)
+    lines = line_fact.where(cats) if cats is not None else line_fact
+    lines = lines.join(filtered_sales.select("sale_id"), "sale_id", "left_semi")
+    return lines_with_tickets(lines, filtered_sales)
+
+
 def non_void_items(filtered_lines: DataFrame, exclude_voided: bool = True) -> DataFrame:
     """Filtered lines of tickets that were not voided.
 

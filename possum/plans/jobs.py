@@ -113,11 +113,12 @@ class ReportWindow:
     """The default-filtered window of one warehouse, resolved once."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, state: filters.FilterState = filters.DEFAULT_FILTERS):
-        self.sales, self.items = views(spark, landing_dir)
+        wh = warehouse(spark, landing_dir)
+        self.sales, self.items = wh.sales_view(), wh.items_view()
         self.state = state
         self.range = filters.resolve_range(self.sales, state)
         self.filtered = filters.filter_sales(self.sales, self.items, state, date_range=self.range)
-        self.lines = filters.filtered_items(self.items, self.filtered, state)
+        self.lines = filters.window_lines(wh.line_fact(), self.filtered, state)
 
     def non_void(self, exclude_voided: bool = True) -> DataFrame:
         return filters.non_void_items(self.lines, exclude_voided)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from possum.functions import day_name, daypart
 from possum.operators import cleaning, star
+from possum.operators.star import lines_with_tickets
 from possum.operators.dedup import latest_per_key
 from possum.plans import storage
 from possum.schemas import (
@@ -32,7 +33,6 @@ from possum.schemas import (
     DIM_LOCATION_COLUMNS,
     DIM_PRODUCT_COLUMNS,
     DIM_STAFF_COLUMNS,
-    ITEMS_VIEW_COLUMNS,
     ITEMS_VIEW_NAME,
     LINE_FACT_COLUMNS,
     PRECEDENCE_COLUMNS,
@@ -147,21 +147,32 @@ class Warehouse:
 
     # -- loading ------------------------------------------------------------
     def load_tickets(self, raw_tickets: DataFrame, directory: DataFrame) -> None:
-        """Full load of sales exports: quarantine, ticket fact and its dimensions."""
-        self.publish_quarantine(cleaning.reject_tickets(raw_tickets))
-        current = star.current_tickets(cleaning.clean_tickets(raw_tickets))
-        rows = star.sales_rows(current, directory).persist(StorageLevel.MEMORY_AND_DISK)
+        """Full load of sales exports: quarantine, ticket fact and its dimensions.
+
+        Raw rows are parsed once; loadable rows and rejects are split from the
+        same typed values.
+        """
+        values = cleaning.split_tickets(raw_tickets).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = None
         try:
+            self.publish_quarantine(cleaning.rejects_of(values))
+            current = star.current_tickets(cleaning.loadable_of(values))
+            rows = star.sales_rows(current, directory).persist(StorageLevel.MEMORY_AND_DISK)
             self.publish_sales(rows)
             self.publish_ticket_dims(rows)
         finally:
-            rows.unpersist()
+            values.unpersist()
+            if rows is not None:
+                rows.unpersist()
 
     def load_lines(self, raw_lines: DataFrame) -> None:
         """Full load of line-item exports: line fact and product dimension."""
-        cleaned = cleaning.clean_lines(raw_lines)
-        self.publish_lines(star.current_lines(cleaned))
-        self.publish_products(star.product_versions(cleaned))
+        cleaned = cleaning.clean_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.publish_lines(star.current_lines(cleaned))
+            self.publish_products(star.product_versions(cleaned))
+        finally:
+            cleaned.unpersist()
 
     def load(self, raw_tickets: DataFrame, raw_lines: DataFrame, directory: DataFrame) -> "Warehouse":
         """Full load of both exports, published as one snapshot."""
@@ -279,21 +290,3 @@ def with_local_parts(fact: DataFrame) -> DataFrame:
 def staff_joined(tickets: DataFrame, staff: DataFrame) -> DataFrame:
     """Attach the cleaned cashier id by hashed key; 'unknown' finds none."""
     return tickets.join(staff, "staff_key", "left")
-
-
-def lines_with_tickets(lines: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Left join of lines to their tickets on sale_id, keeping orphan lines.
-
-    Lines without a sale id can never match; they bypass the join so that
-    NULL keys do not pile up in one shuffle partition.
-    """
-    ticket_cols = tickets.select(
-        "sale_id", "location_id", "location_name", "order_type", "ts_local", "date", "hour",
-        "daypart", "voided", "refunded",
-    )
-    keyed = lines.where(F.col("sale_id").isNotNull()).join(ticket_cols, "sale_id", "left")
-    unkeyed = lines.where(F.col("sale_id").isNull())
-    for field in ticket_cols.schema.fields:
-        if field.name != "sale_id":
-            unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.select(*ITEMS_VIEW_COLUMNS).unionByName(unkeyed.select(*ITEMS_VIEW_COLUMNS))
