@@ -288,18 +288,20 @@ def _q(body: str, *, lines: bool = True, window: bool = False, store_day: bool =
 
 TICKET_CLEANING = f"""
 WITH {_TICKET_VALUES.strip()}
-SELECT * EXCLUDE (raw_sale_id, raw_ts) FROM t_values WHERE sale_id IS NOT NULL AND ts IS NOT NULL
+SELECT * EXCLUDE (raw_sale_id, raw_ts) REPLACE (timezone('UTC', ts) AS ts, timezone('UTC', file_time) AS file_time)
+FROM t_values WHERE sale_id IS NOT NULL AND ts IS NOT NULL
 """
 
 TICKET_REJECTS = f"""
 WITH {_TICKET_VALUES.strip()}
-SELECT raw_sale_id AS sale_id, raw_ts AS ts, source_file, file_time,
+SELECT raw_sale_id AS sale_id, raw_ts AS ts, source_file, timezone('UTC', file_time) AS file_time,
   CASE WHEN {_blank('raw_sale_id')} IS NULL THEN 'missing_sale_id' ELSE 'bad_ts' END AS reason
 FROM t_values WHERE {_blank('raw_sale_id')} IS NULL OR ts IS NULL
 """
 
 STORE_LOCAL_CALENDAR = _q("""
-SELECT DISTINCT location_name, ts, tz, ts_local, date, hour, day_of_week, daypart, calendar_key FROM t_cal
+SELECT DISTINCT location_name, timezone('UTC', ts) AS ts, tz, ts_local, date, hour, day_of_week, daypart, calendar_key
+FROM t_cal
 """, lines=False)
 
 SALES_EXPORT_LOAD = _q("""
@@ -550,7 +552,7 @@ versions AS (
 )
 SELECT v.sale_id, CAST(v.versions AS BIGINT) AS versions, CAST(count(DISTINCT c.source_file) AS BIGINT) AS files,
   arg_max(c.source_file, (c.file_time, c.source_file)) AS winning_file,
-  min(c.file_time) AS first_time, max(c.file_time) AS last_time
+  timezone('UTC', min(c.file_time)) AS first_time, timezone('UTC', max(c.file_time)) AS last_time
 FROM versions v JOIN t_clean c USING (sale_id)
 WHERE v.versions >= 2
 GROUP BY v.sale_id, v.versions
