@@ -142,3 +142,24 @@ def test_document_batch_merge_replays_cleanly(spark):
     # ' ID ' is the canonical sale_id's alias 'id'; 'saleid' loses to it.
     assert merged["S001"]["total"] == Decimal("5") and merged["S001"]["sale_date"] == dt.date(2025, 9, 4)
     assert set(merged) == {"S001", "S002", "S003"}
+
+
+def test_odd_tables_keep_a_top_precedence_version(spark, odd_dir):
+    from pyspark.sql import Window
+
+    from possum.plans import jobs
+
+    cleaned = jobs.ticket_cleaning(spark, odd_dir)
+    best = Window.partitionBy("sale_id")
+    top = (
+        cleaned.withColumn("_best", F.max(F.struct("file_time", "source_file")).over(best))
+        .where(F.struct("file_time", "source_file") == F.col("_best"))
+        .select("sale_id", "subtotal", "tax_amount", "number_of_items", "voided", "refunded")
+    )
+    fact = jobs.sales_export_load(spark, odd_dir)
+    assert fact.groupBy("sale_id").count().where("count > 1").count() == 0
+    assert fact.select("sale_id").distinct().count() == cleaned.select("sale_id").distinct().count()
+    picked = fact.select("sale_id", "subtotal", "tax_amount", "number_of_items", "voided", "refunded")
+    assert picked.join(top, picked.columns, "left_anti").count() == 0
+    lines = jobs.line_export_load(spark, odd_dir)
+    assert lines.groupBy("line_item_id").count().where("count > 1").count() == 0
