@@ -45,7 +45,7 @@ def directory(spark: SparkSession, rows: list[tuple] | None = None) -> DataFrame
     return spark.createDataFrame(rows, schema)
 
 
-# The two sample exports of the original application: three tickets, four lines.
+# A small sample of two exports, made up for the tests: three tickets, four lines.
 SAMPLE_SALES = [
     dict(sale_id="S001", ts="2025-09-01T10:15:00Z", location_name="Columbus", order_type="Pickup", subtotal="100",
          discount_amount="10", tax_amount="7", total="97", number_of_items="3", staff_id="A001", voided="false",
