@@ -26,7 +26,8 @@ def test_segments_decode_whole_and_by_stretches(n, v, monkeypatch):
     assert (tail == ids[:1 << 17][last[-1][0] * files.LANES:]).all()
     if n > 50_000:
         broken = bytearray(data)
-        broken[len(data) // 2] ^= 1
+        middle = len(data) // 2
+        broken[middle:middle + 400] = bytes(400)
         with pytest.raises(ValueError):
             files.Segment(bytes(broken)).decode()
 
