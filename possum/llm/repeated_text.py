@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from possum.llm.components import settle
 from possum.llm.words import WORD_BASE, RunHash, row_key, slices, words_of
 
 OTHER_BASE = 0xC2B2AE3D27D4EB4D
@@ -160,15 +161,17 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     several = kinds.groupBy("seed").agg(F.count("*").alias("kinds")).where("kinds > 1")
     worth = kinds.join(several, "seed", "left").where("copies > 1 or kinds > 1")
-    marked = (
+    # Both tables are read twice below; written once, they spare a second pass over all texts.
+    marked = settle(
         found.join(worth, ["seed", "stretch"])
         .withColumn("open", F.col("kinds").isNotNull() & (F.xxhash64("row", "start") == F.col("specimen")))
         .where("copies > 1 or open")
         .select("row", "start", "windows", F.expr("copies > 1").alias("known"), "open")
     )
     opened = marked.where("open").groupBy("row").agg(F.collect_list(F.struct("start", "windows", "known")).alias("open"))
-    singles = texts.select("row", "text").join(opened, "row").mapInArrow(
-        _windows(window), "row binary, start int, known boolean, window long, check long"
+    singles = settle(
+        texts.select("row", "text").join(opened, "row")
+        .mapInArrow(_windows(window), "row binary, start int, known boolean, window long, check long")
     )
     shared = singles.groupBy("window", "check").agg(F.count("*").alias("places"), F.min("known").alias("known"))
     late = (
