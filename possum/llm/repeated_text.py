@@ -152,7 +152,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col(id_column).alias("id"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         row_key(id_column, text_column).alias("row"),
-    )
+    ).where("row is not null")
     found = texts.select("row", "text").mapInArrow(
         _stretches(window, seed), "row binary, start int, windows int, seed long, stretch long"
     )
@@ -161,7 +161,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     several = kinds.groupBy("seed").agg(F.count("*").alias("kinds")).where("kinds > 1")
     worth = kinds.join(several, "seed", "left").where("copies > 1 or kinds > 1")
-    # Both tables are read twice below; written once, they spare a second pass over all texts.
+    # Read twice below; written once, it spares another pass over all texts.
     marked = settle(
         found.join(worth, ["seed", "stretch"])
         .withColumn("open", F.col("kinds").isNotNull() & (F.xxhash64("row", "start") == F.col("specimen")))
@@ -169,9 +169,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select("row", "start", "windows", F.expr("copies > 1").alias("known"), "open")
     )
     opened = marked.where("open").groupBy("row").agg(F.collect_list(F.struct("start", "windows", "known")).alias("open"))
-    singles = settle(
-        texts.select("row", "text").join(opened, "row")
-        .mapInArrow(_windows(window), "row binary, start int, known boolean, window long, check long")
+    # The same columns and rows as in the last join, so that Spark shuffles the texts once for both.
+    singles = texts.join(opened, "row").mapInArrow(
+        _windows(window), "row binary, start int, known boolean, window long, check long"
     )
     shared = singles.groupBy("window", "check").agg(F.count("*").alias("places"), F.min("known").alias("known"))
     late = (
