@@ -42,8 +42,8 @@ class LanguageModel:
         full = np.flatnonzero(np.diff(bounds))
         if not len(full):
             return total
-        kinds = self.classes[data].astype(np.int64)
-        context = np.zeros(len(data), np.int64)
+        kinds = self.classes[data].astype(np.int32)
+        context = np.zeros(len(data), np.int32)
         for back in range(ORDER, 0, -1):
             before = np.empty_like(kinds)
             before[back:] = kinds[:-back]

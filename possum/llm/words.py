@@ -77,7 +77,7 @@ def _word_bytes(separators: bytes) -> np.ndarray:
     return inside
 
 
-def slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
     """Runs of rows of at most ``limit`` bytes each, or of one longer text; NULL counts as empty."""
     texts = pc.fill_null(texts, "")
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
