@@ -152,7 +152,7 @@ def category_pareto(movers: DataFrame, core_share: float = PARETO_CORE_SHARE) ->
 
     Runs on one row per category, so the global ranking window is tiny.
     """
-    cats = movers.groupBy("category").agg(F.sum("net_sales").alias("net_sales"))
+    cats = movers.groupBy("category").agg(F.sum("net_sales").cast("decimal(28,4)").alias("net_sales"))
     total = cats.agg(F.sum("net_sales").alias("_total"))
     ranked = Window.orderBy(F.desc("net_sales"), F.asc("category"))
     running = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,6 +14,7 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import possum
 from possum.operators import baskets, cleaning, filters, kpis, learning, options, quality, reports, sketches, star
@@ -419,8 +420,8 @@ def learned_spike_detector(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def store_sales_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
-    sales, items = views(spark, landing_dir)
-    return learning.store_sales_forecast(reports.store_day_kpis(sales, items))
+    sold = warehouse(spark, landing_dir).sales_fact().where(~F.col("voided"))
+    return learning.store_sales_forecast(sold.select("location_name", F.col("sale_date").alias("date"), F.col("total").alias("net_sales")))
 
 
 def product_segments(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ QUARANTINE = "ticket_quarantine"
 DOCUMENT_QUARANTINE = "document_quarantine"
 PRODUCT_PRECEDENCE = ["_file_time", "_source_file"]
 SNAPSHOTS = "_snapshots"
+STREAMS = "_streams"
 CORE_TABLES = (SALES_FACT, LINE_FACT, DIM_LOCATION, DIM_CALENDAR, DIM_STAFF, DIM_PRODUCT, QUARANTINE)
 
 
@@ -74,10 +75,20 @@ class Warehouse:
         text = storage.read_text(self.spark, storage.version_path(self.table_dir(SNAPSHOTS), found[-1]) + "/tables.json")
         return found[-1], json.loads(text or "{}")
 
-    def commit(self, number: int | None = None) -> int:
-        """Publish every table written since the last commit in one snapshot."""
+    def last_batch(self, stream: str) -> int:
+        """Last micro-batch of a stream that a snapshot holds; -1 before the first."""
+        return self.snapshot()[1].get(STREAMS, {}).get(stream, -1)
+
+    def commit(self, number: int | None = None, batch: tuple[str, int] | None = None) -> int:
+        """Publish every table written since the last commit in one snapshot.
+
+        ``batch`` names the stream and micro-batch that the tables come from,
+        so that a replay of it can be told from new data.
+        """
         current, tables = self.snapshot()
         tables = {**tables, **self._pending}
+        if batch is not None:
+            tables[STREAMS] = {**tables.get(STREAMS, {}), batch[0]: batch[1]}
         number = current + 1 if number is None else number
         folder = storage.version_path(self.table_dir(SNAPSHOTS), number)
         storage.write_text(self.spark, f"{folder}/tables.json", json.dumps(tables, sort_keys=True))
@@ -220,7 +231,7 @@ class Warehouse:
         else:
             merged = base.join(batch.select("sale_id"), "sale_id", "left_anti").unionByName(batch)
         self.publish_sales(merged, version)
-        self.publish_table(DIM_LOCATION, src.dim_location().unionByName(star.dim_location(batch_rows)).distinct(), version)
+        self.publish_table(DIM_LOCATION, renewed_locations(src.dim_location(), batch_rows), version)
         self.publish_table(DIM_CALENDAR, src.dim_calendar().unionByName(star.dim_calendar(batch_rows)).distinct(), version)
         self.publish_table(DIM_STAFF, src.dim_staff().unionByName(star.dim_staff(batch_rows)).distinct(), version)
 
@@ -271,6 +282,12 @@ class Warehouse:
         return view
 
 
+def renewed_locations(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """Store dimension with the batch's row for every store it names, such as after a zone change."""
+    fresh = star.dim_location(batch_rows)
+    return stored.join(fresh.select("location_name"), "location_name", "left_anti").unionByName(fresh)
+
+
 def keyed_latest(rows: DataFrame, key: str) -> DataFrame:
     """One row per key among stored and incoming rows: greatest precedence wins."""
     return latest_per_key(rows, [key], PRECEDENCE_COLUMNS).select(*rows.columns)

@@ -25,26 +25,25 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a private folder."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="possum-"))
+    return context.getCheckpointDir()
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """Folder for tables the jobs write, under the session's checkpoint dir.
+    """Folder for tables, stream checkpoints and models that outlive a session.
 
-    On a cluster ``spark.checkpoint.dir`` must name a shared folder; it is read
-    from the session. Only a local-mode session without one gets a fresh
-    private folder, so a laptop run works out of the box.
+    It lies under the setting ``spark.possum.dir``, else under the folder that
+    ``spark.checkpoint.dir`` names. Both stay the same from session to session,
+    so a later one finds what an earlier one loaded. On a cluster the folder
+    must be shared. Without either setting, the session's own checkpoint folder
+    is used and nothing is found again.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder"
-            )
-        root = tempfile.mkdtemp(prefix="possum-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, *parts) if parts else root
-    return path
+    own = _checkpoint_dir(spark)
+    root = spark.conf.get("spark.possum.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or own
+    return os.path.join(root, *parts)

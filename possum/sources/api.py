@@ -114,13 +114,12 @@ class _PullReader(DataSourceReader):
                 partition.location_name,
                 partition.kind,
                 f"{self.options['base_url'].rstrip('/')}/{path}",
-                {"start": (end - dt.timedelta(days=days)).isoformat(), "end": end.isoformat()},
+                {"startDate": (end - dt.timedelta(days=days)).isoformat(), "endDate": end.isoformat(), "format": fmt},
                 {"Authorization": header, "Accept": "text/csv" if fmt == "csv" else "application/json"},
             )
             status, body = self.transport(request)
-            error = None if status == 200 else scrub(body[:500], secrets)
-            yield (file_id, name, partition.kind, "api", partition.location_name, status, received,
-                   body if status == 200 else scrub(body, secrets), error)
+            error = None if status == 200 else scrub(body, secrets)
+            yield (file_id, name, partition.kind, "api", partition.location_name, status, received, error or body, error)
         except Exception as exc:
             yield (file_id, name, partition.kind, "api", partition.location_name, None, received, None,
                    scrub(f"{type(exc).__name__}: {exc}", secrets))

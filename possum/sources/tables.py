@@ -26,27 +26,14 @@ def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(directory, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than cores.
-
-    Cleaning is CPU-bound text work; a small export stored as one Parquet row
-    group would otherwise be cleaned by a single task. Large inputs already
-    have at least one split per core and pass through without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_tickets(spark: SparkSession, directory: str) -> DataFrame:
     """Ticket rows as landed: every export column is text."""
-    return spread(read_table(spark, directory, TICKETS))
+    return read_table(spark, directory, TICKETS)
 
 
 def raw_lines(spark: SparkSession, directory: str) -> DataFrame:
     """Line-item rows as landed: every export column is text."""
-    return spread(read_table(spark, directory, LINES))
+    return read_table(spark, directory, LINES)
 
 
 def export_documents(spark: SparkSession, directory: str) -> DataFrame:
