@@ -11,6 +11,7 @@ between two checkpoints, can be decoded alone.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import zlib
@@ -29,40 +30,95 @@ SEGMENT_TOKENS = 1 << 22
 BLOCK_TOKENS = 1 << 20
 LANES = 1 << 11
 CHECKPOINT_STEPS = 128
+NARROW_IDS = 1 << 20  # ids below this are counted in a table, others by sorting
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
 HEAD = struct.Struct("<4sBII")  # magic, precision, distinct tokens, blocks
 BLOCK = struct.Struct("<IIII")  # tokens, checksum, code words, checkpoints
 MAGIC = b"RANS"
 
-# Runs of white space (as tokenizer files define it) with the word after them: splitting there never changes ids.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-KNOWN_CHUNKS = 300_000
+# The split pattern of tokenizer files that drop white space and mark word ends.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_END = "</w>"
+# Words between white space, as tokenizer files define it: \x1c-\x1f belong to words.
+UNSPACED = re.compile(r"[\S\x1c-\x1f]+")
+# Text of these characters can be lower-cased and split here; others can change under normalization.
+PLAIN = re.compile(r"[\t-\r -~\xc0-\xd6\xd8-\xf6\xf8-\xff]*")
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^\sa-z0-9\xdf-\xf6\xf8-\xff]+")
+PARTS_AT_ONCE = 1000
+KNOWN_PARTS = 500_000
 
 
-class ChunkEncoder:
-    """Encodes texts with a tokenizer file, remembering the ids of frequent words."""
+class TextEncoder:
+    """Encodes texts with a tokenizer file, remembering the ids of words.
+
+    Files with another split pattern than ``SPLIT`` are used on whole texts.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        layout = self.tokenizer.to_str()
+        self.by_word = all(json.dumps(part) in layout for part in (SPLIT, WORD_END, "Lowercase"))
+        self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(c.ids, "<u4") for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _plain(self, text: str) -> bool:
+        return PLAIN.fullmatch(text) is not None and not any(token in text for token in self.special)
+
+    def _split(self, text: str) -> list[str]:
+        """Parts of a text whose ids do not depend on each other: plain ones, and whole words that are not plain."""
+        if self._plain(text):
+            return PARTS.findall(text.lower())
+        return [p for word in UNSPACED.findall(text) for p in (PARTS.findall(word.lower()) if self._plain(word) else [word])]
+
+    def _encode_plain(self, parts: list[str]) -> Iterator[bytes]:
+        """Ids of each part; many parts are encoded as one text and told apart by their word ends."""
+        groups = [parts[at:at + PARTS_AT_ONCE] for at in range(0, len(parts), PARTS_AT_ONCE)]
+        for group, ids in zip(groups, self._library([" ".join(g) for g in groups])):
+            stops = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(stops) != len(group):
+                raise ValueError("the tokenizer split a part of a word")
+            data, start = ids.tobytes(), 0
+            for stop in stops.tolist():
+                yield data[start:stop]
+                start = stop
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [CHUNK.findall(text) for text in texts]
-        if len(self.known) > KNOWN_CHUNKS:
+        """Ids of each text as 32-bit little-endian unsigned integers, without special tokens around them."""
+        if not self.by_word:
+            return [ids.tobytes() for ids in self._library(texts)]
+        if len(self.known) > KNOWN_PARTS:
             self.known = {}
-        known = self.known
-        fresh = list({c for found in chunks for c in found}.difference(known))
-        for chunk, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            known[chunk] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, found)) for found in chunks]
+        split = [self._split(text) for text in texts]
+        fresh = set().union(*split).difference(self.known)
+        other = [part for part in fresh if not self._plain(part)]
+        plain = list(fresh.difference(other))
+        self.known.update(zip(plain, self._encode_plain(plain)))
+        self.known.update(zip(other, (ids.tobytes() for ids in self._library(other))))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
+def text_encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
+
+
+def _symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids in ascending order, the place of each id among them, and their counts."""
+    if ids.max() >= NARROW_IDS:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    tokens = np.flatnonzero(counts)
+    place = np.zeros(len(counts), np.uint32)
+    place[tokens] = np.arange(len(tokens))
+    return tokens.astype(np.uint32), place[ids], counts[tokens]
 
 
 def scale_counts(counts: np.ndarray, bits: int) -> np.ndarray:
@@ -108,7 +164,7 @@ def encode_segment(ids: np.ndarray) -> bytes:
     """One coded segment: frequency table, then blocks."""
     if not len(ids):
         return HEAD.pack(MAGIC, 0, 0, 0)
-    tokens, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    tokens, symbols, counts = _symbols(ids)
     bits = max(12, min(24, len(tokens).bit_length() + 4))
     if len(tokens) > 1 << bits:
         raise ValueError("more than 2**24 distinct tokens in one segment")
@@ -204,7 +260,7 @@ def _segments(path: str, end_id: int):
         return pa.RecordBatch.from_pydict(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = chunk_encoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(path), np.array([end_id], "<u4").tobytes()
         part, number, docs, coded, size = 0, 0, [], [], 0
         for batch in batches:
             at = 0

@@ -57,3 +57,18 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
     assert [r.start for r in got] == np.cumsum([0] + [len(ids) for _, ids in found])[:-1].tolist()
     files.write_token_files(df.limit(0), str(tmp_path / "none"), path, 1)
     assert files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_have_the_ids_of_the_library(name):
+    path = tokenizer_file(name)
+    texts = [
+        "", " ", "Don'T we'RE ''s x'll9 S'd d'd", "<|endoftext|>abc<|ENDOFTEXT|> a<|startoftext|>", "\u00c9\u0301 x \u0301b",
+        "\u0130st. \u03a3\u0391\u03a3", "\u00d7\u00f7 \u00aa \u00b5m \u00df \u1e9e", "a\x1cb \x1f", "\x85a\u180eb\u200bc", "1\u00bd2\u00b2",
+        "\u00c0\u00d6\u00d8\u00de'S 2024-01", "\u201cquoted\u201d plain, text", "x" * 5000 + " y",
+    ]
+    library = Tokenizer.from_file(path)
+    want = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder = files.text_encoder(path)
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
