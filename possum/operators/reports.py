@@ -260,6 +260,13 @@ def store_day_kpis(sales: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def store_day_counts(sales: DataFrame) -> DataFrame:
+    """Tickets, voids and refunds per store and date, from tickets alone."""
+    return sales.groupBy("location_name", "date").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if("voided").alias("voids"), F.count_if("refunded").alias("refunds")
+    )
+
+
 def store_week_over_week(sales: DataFrame) -> DataFrame:
     """Each store's Monday-to-Sunday net sales against the week before."""
     weekly = (

@@ -9,6 +9,8 @@ sort-merges otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,16 +82,17 @@ def store_local_calendar(tickets: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def current_tickets(tickets: DataFrame) -> DataFrame:
+def current_tickets(tickets: DataFrame, keys: Sequence[str] = ("sale_id",)) -> DataFrame:
     """Latest version of each sale among cleaned ticket rows (plus precedence)."""
     payload = [c for c in TICKET_COLUMNS if c not in ("source_file", "file_time")]
     ranked = tickets.select(
         *payload,
+        *[k for k in keys if k not in payload],
         F.col("file_time").alias("_file_time"),
         F.col("source_file").alias("_source_file"),
         row_digest(payload).alias("_row_digest"),
     )
-    return latest_per_key(ranked, ["sale_id"], PRECEDENCE_COLUMNS)
+    return latest_per_key(ranked, keys, PRECEDENCE_COLUMNS)
 
 
 def sales_rows(current: DataFrame, directory: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import possum
-from possum.operators import baskets, cleaning, filters, kpis, learning, options, quality, reports, sketches, star
+from possum.operators import baskets, cleaning, filters, kpis, learning, managers, options, quality, reports, restatements, sketches, star
 from possum.plans import intake, storage
 from possum.plans.warehouse import Warehouse
 from possum.session import prepare, workspace
 from possum.sources import tables
+from possum.streaming.live import store_day_spikes
 
 _LOADED: dict[tuple[str, str], Warehouse] = {}
 
@@ -390,33 +391,33 @@ def warehouse_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 # -- learned and statistical analytics ----------------------------------------------------
-def spike_model(spark: SparkSession, landing_dir: str):
-    """Fit (or reuse) the incident model for this landing folder.
+def spike_models(spark: SparkSession, landing_dir: str):
+    """Fit (or reuse) the incident models for this landing folder.
 
-    The fitted pipeline and its threshold and held-out evaluation are stored
-    under the warehouse, so scoring jobs reuse one fit.
+    The fitted pipelines with their thresholds and evaluation are stored under
+    the shared working folder, so scoring jobs reuse one fit.
     """
     wh = warehouse(spark, landing_dir)
     reviews_sig = storage.file_signature(spark, [tables.table_path(landing_dir, tables.REVIEWS)])
     key = hashlib.sha1(f"{wh.root}|{reviews_sig}".encode("utf-8")).hexdigest()[:16]
-    path = workspace(spark, "models", "spike_detector", key)
-    note = storage.read_text(spark, f"{path}/threshold.json")
+    path = workspace(spark, "models", "spike_detectors", key)
+    note = storage.read_text(spark, f"{path}/fit.json")
     if note is not None:
         meta = json.loads(note)
-        return learning.PipelineModel.load(f"{path}/model"), meta["threshold"], meta
-    sales, items = views(spark, landing_dir)
-    store_days = reports.store_day_kpis(sales, items)
-    model, threshold, evaluation = learning.fit_spike_detector(store_days, tables.exception_reviews(spark, landing_dir))
-    model.write().overwrite().save(f"{path}/model")
-    meta = {"threshold": threshold, **evaluation}
-    storage.write_text(spark, f"{path}/threshold.json", json.dumps(meta))
-    return model, threshold, meta
+        return [learning.PipelineModel.load(f"{path}/{k}") for k in range(len(meta["thresholds"]))], meta["thresholds"], meta
+    store_days = reports.store_day_counts(wh.staff_free_view())
+    models, thresholds, evaluation = learning.fit_spike_detector(store_days, tables.exception_reviews(spark, landing_dir))
+    for number, model in enumerate(models):
+        model.write().overwrite().save(f"{path}/{number}")
+    meta = {"thresholds": thresholds, **evaluation}
+    storage.write_text(spark, f"{path}/fit.json", json.dumps(meta))
+    return models, thresholds, meta
 
 
 def learned_spike_detector(spark: SparkSession, landing_dir: str) -> DataFrame:
-    model, threshold, _ = spike_model(spark, landing_dir)
-    sales, items = views(spark, landing_dir)
-    return learning.score_store_days(model, threshold, reports.store_day_kpis(sales, items))
+    models, thresholds, _ = spike_models(spark, landing_dir)
+    store_days = reports.store_day_counts(warehouse(spark, landing_dir).staff_free_view())
+    return learning.score_store_days(models, thresholds, store_days)
 
 
 def store_sales_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -432,3 +433,42 @@ def product_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
 def staff_anomaly_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = warehouse(spark, landing_dir)
     return learning.staff_anomaly_scores(reports.staff_exception_rates(wh.staff_free_view()))
+
+
+# -- for store managers -------------------------------------------------------------------
+def cashier_shifts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return managers.cashier_shifts(warehouse(spark, landing_dir).sales_fact())
+
+
+def promo_effectiveness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return managers.promo_effectiveness(wh.sales_fact(), wh.line_fact())
+
+
+def staff_view_access(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Tickets per manager, also published as a named view."""
+    seen = managers.manager_tickets(warehouse(spark, landing_dir).staff_free_view(), tables.store_managers(spark, landing_dir))
+    seen.createOrReplaceTempView(managers.MANAGER_VIEW_NAME)
+    return seen
+
+
+def store_daily_brief(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    sales, items = wh.staff_free_view(), wh.items_view()
+    spikes = store_day_spikes(reports.store_day_counts(sales))
+    return managers.store_daily_brief(reports.store_day_kpis(sales, items), spikes, reports.compliance_issues(sales), items)
+
+
+def store_day_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    scores = learned_spike_detector(spark, landing_dir)
+    store_days = reports.store_day_counts(warehouse(spark, landing_dir).staff_free_view())
+    return managers.store_day_incidents(scores, store_days, tables.exception_reviews(spark, landing_dir))
+
+
+def spike_threshold_tuning(spark: SparkSession, landing_dir: str) -> DataFrame:
+    spikes = store_day_spikes(reports.store_day_counts(warehouse(spark, landing_dir).staff_free_view()))
+    return managers.spike_threshold_tuning(spikes, tables.exception_reviews(spark, landing_dir))
+
+
+def sales_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return restatements.sales_restatements(ticket_cleaning(spark, landing_dir), tables.store_directory(spark, landing_dir))

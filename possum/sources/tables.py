@@ -16,6 +16,7 @@ LINES = "pos_lines"
 DOCUMENTS = "export_files"
 STORES = "store_directory"
 REVIEWS = "exception_reviews"
+MANAGERS = "store_managers"
 
 
 def table_path(directory: str, name: str) -> str:
@@ -49,3 +50,8 @@ def store_directory(spark: SparkSession, directory: str) -> DataFrame:
 def exception_reviews(spark: SparkSession, directory: str) -> DataFrame:
     """Manager verdicts on store-days."""
     return read_table(spark, directory, REVIEWS)
+
+
+def store_managers(spark: SparkSession, directory: str) -> DataFrame:
+    """Which manager may see which store, with revoked grants."""
+    return read_table(spark, directory, MANAGERS)
