@@ -643,6 +643,107 @@ SELECT p.product_a, p.product_b, CAST(p.tickets AS BIGINT) AS tickets, CAST(sa.n
 FROM pairs p JOIN singles sa ON sa.product_key = p.product_a JOIN singles sb ON sb.product_key = p.product_b, nb
 """)
 
+CASHIER_SHIFTS = _q("""
+, marked AS (
+  SELECT *, CASE WHEN calendar_key - lag(calendar_key) OVER w <= 240 THEN 0 ELSE 1 END AS opens
+  FROM fact WHERE staff_key <> 'unknown'
+  WINDOW w AS (PARTITION BY location_name, staff_key ORDER BY calendar_key, sale_id)
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY location_name, staff_key ORDER BY calendar_key, sale_id) AS shift FROM marked
+)
+SELECT location_name, staff_key, min(calendar_key) AS start_key, max(calendar_key) AS end_key, count(*) AS tickets,
+  count(*) FILTER (voided) AS voids, count(*) FILTER (refunded) AS refunds, count(*) FILTER (discount_rate > 0) AS discounted,
+  coalesce(sum(total) FILTER (NOT voided), 0) AS net_sales,
+  count(*) * 60.0 / nullif(max(calendar_key) - min(calendar_key), 0) AS tickets_per_hour
+FROM numbered GROUP BY location_name, staff_key, shift
+""", lines=False)
+
+PROMO_EFFECTIVENESS = _q("""
+, tickets AS (
+  SELECT f.sale_id, f.location_name, f.total, f.discount_rate,
+    coalesce((SELECT sum(l.quantity) FROM line_fact l WHERE l.sale_id = f.sale_id), 0) AS items
+  FROM fact f WHERE NOT f.voided
+),
+plain AS (
+  SELECT location_name, avg(items) AS items, avg(total) AS total FROM tickets
+  WHERE discount_rate = 0 AND sale_id NOT IN (SELECT sale_id FROM line_fact WHERE promo_name IS NOT NULL AND sale_id IS NOT NULL)
+  GROUP BY 1
+),
+sold AS (
+  SELECT promo_name, sale_id, sum(discount) AS discount FROM line_fact WHERE promo_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT promo_name, count(*) AS tickets, sum(s.discount) AS discount_total, avg(t.items) AS items_per_ticket,
+  avg(p.items) AS base_items_per_ticket, avg(t.total) AS aov, avg(p.total) AS base_aov
+FROM sold s JOIN tickets t USING (sale_id) LEFT JOIN plain p ON p.location_name IS NOT DISTINCT FROM t.location_name
+GROUP BY 1
+""")
+
+STAFF_VIEW_ACCESS = _q("""
+SELECT m.manager_login, v.* EXCLUDE (staff_id)
+FROM sales_view v JOIN (
+  SELECT DISTINCT lower(trim(manager_login)) AS manager_login, lower(trim(location_name)) AS store
+  FROM store_managers WHERE revoked_on IS NULL AND trim(manager_login) <> ''
+) m ON m.store = lower(trim(v.location_name))
+""", lines=False)
+
+_SPIKES = """
+, rates AS (
+  SELECT location_name, date, CAST(voids AS DOUBLE) / tickets AS void_rate, CAST(refunds AS DOUBLE) / tickets AS refund_rate
+  FROM store_day_kpis WHERE location_name IS NOT NULL
+),
+spikes AS (
+  SELECT r.*, median(void_rate) OVER s AS void_median, median(refund_rate) OVER s AS refund_median
+  FROM rates r WINDOW s AS (PARTITION BY location_name)
+)"""
+
+STORE_DAILY_BRIEF = _q(_SPIKES + """
+, checks AS (
+  SELECT location_name, date, CAST(total < 0 AND NOT refunded AS INTEGER)
+    + CAST(abs(abs(total) - abs(subtotal - discount_amount + tax_amount)) > 0.01 AS INTEGER)
+    + CAST(refunded AND original_sale_id IS NOT NULL AND original_sale_id NOT IN (SELECT sale_id FROM fact) AS INTEGER) AS issues
+  FROM sales_view
+),
+products AS (
+  SELECT location_name, date, product_name, row_number() OVER (PARTITION BY location_name, date ORDER BY sum(total) DESC, product_name) AS place
+  FROM items_view WHERE NOT voided AND product_name IS NOT NULL GROUP BY 1, 2, 3
+),
+promotions AS (
+  SELECT location_name, date, promo_name, row_number() OVER (PARTITION BY location_name, date ORDER BY sum(discount) DESC, promo_name) AS place
+  FROM items_view WHERE NOT voided AND promo_name IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT k.location_name, k.date, k.net_sales, k.tickets, k.aov, coalesce(b.net_sales, 0) AS net_prev,
+  CAST(k.net_sales - b.net_sales AS DOUBLE) / nullif(CAST(b.net_sales AS DOUBLE), 0) * 100 AS pct_change,
+  s.void_rate > 2 * s.void_median AS void_spike, s.refund_rate > 2 * s.refund_median AS refund_spike,
+  coalesce((SELECT sum(c.issues) FROM checks c WHERE c.location_name = k.location_name AND c.date = k.date), 0) AS issues,
+  t.product_name AS top_product, o.promo_name AS top_promotion
+FROM store_day_kpis k JOIN spikes s ON s.location_name = k.location_name AND s.date = k.date
+LEFT JOIN store_day_kpis b ON b.location_name = k.location_name AND b.date = k.date - 7
+LEFT JOIN products t ON t.location_name = k.location_name AND t.date = k.date AND t.place = 1
+LEFT JOIN promotions o ON o.location_name = k.location_name AND o.date = k.date AND o.place = 1
+""", store_day=True)
+
+SPIKE_THRESHOLD_TUNING = _q(_SPIKES + """
+, latest AS (
+  SELECT lower(trim(location_name)) AS store, business_date, arg_max(verdict, (reviewed_at, review_id)) AS verdict
+  FROM exception_reviews GROUP BY ALL
+),
+factors AS (SELECT 1 + i / 2 AS f FROM range(19) r(i)),
+pairs AS (
+  SELECT v.f AS void_factor, r.f AS refund_factor,
+    count(*) FILTER (flagged AND verdict = 'incident') AS hits,
+    count(*) FILTER (flagged AND verdict IS DISTINCT FROM 'incident') AS false_alarms,
+    count(*) FILTER (NOT flagged AND verdict = 'incident') AS misses
+  FROM factors v, factors r, LATERAL (
+    SELECT void_rate > v.f * void_median OR refund_rate > r.f * refund_median AS flagged, verdict
+    FROM spikes s JOIN latest l ON l.store = lower(s.location_name) AND l.business_date = s.date
+  ) GROUP BY 1, 2
+)
+SELECT *, hits / nullif(hits + false_alarms, 0) AS precision, hits / nullif(hits + misses, 0) AS recall,
+  row_number() OVER (ORDER BY coalesce(2 * hits / nullif(2 * hits + false_alarms + misses, 0), 0) DESC, void_factor, refund_factor) = 1 AS best
+FROM pairs
+""", store_day=True)
+
 
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name."""

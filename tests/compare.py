@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["pos_tickets", "pos_lines", "export_files", "store_directory", "exception_reviews"]
+TABLES = ["pos_tickets", "pos_lines", "export_files", "store_directory", "exception_reviews", "store_managers"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
