@@ -22,7 +22,10 @@ class Rule(NamedTuple):
 
     A site rule is ``host/path``: it fits the host and its subdomains where the
     address's path starts with the rule's. A pattern starts with ``*`` and is
-    searched in host and path; each further ``*`` stands for any characters.
+    searched in host and path, with a dot before the host and a slash after the
+    path; each further ``*`` stands for any characters. A host pattern starts
+    with ``://*`` and is searched in the host alone, with a dot at either end
+    and hyphens read as dots, so ``://*.ads.`` finds the word in ``my-ads.com``.
     """
 
     text: str
@@ -30,9 +33,17 @@ class Rule(NamedTuple):
 
 
 # Places of a site that hold no prose: sign-in, baskets, adverts and trackers.
-PATTERNS = tuple(Rule(p, "block") for p in (
-    "*/login/", "*/signin/", "*/cart/", "*/checkout/", "*/ads/", "*/tracking/", "*/cgi-bin/", "*/wp-admin/", "*.doubleclick.", "*/search/*/page/",
-))
+PLACES = (
+    "*/login/", "*/login.", "*/signin/", "*/signin.", "*/cart/", "*/cart.", "*/checkout/", "*/checkout.",
+    "*/ads/", "*/tracking/", "*/cgi-bin/", "*/wp-admin/", "*.doubleclick.", "*/search/*/page/",
+)
+# Host names of gambling, pill, adult, advert and spam sites: these letters anywhere, or these whole words.
+HOST_PARTS = ("casino", "gambling", "poker", "viagra", "porn", "adserver")
+HOST_WORDS = (
+    "bet", "bets", "betting", "slots", "roulette", "jackpot", "pill", "pills", "cialis", "adult", "sex", "xxx", "escorts",
+    "ad", "ads", "advert", "adverts", "tracker", "tracking", "spam",
+)
+PATTERNS = tuple(Rule(p, "block") for p in (*PLACES, *(f"://*{p}" for p in HOST_PARTS), *(f"://*.{w}." for w in HOST_WORDS)))
 
 
 def _literal(text: Column) -> Column:
@@ -43,19 +54,22 @@ def _literal(text: Column) -> Column:
 def _rule_table(spark, rules: list[Rule]) -> DataFrame:
     """Rules with their regular expression over ``host path`` and their literal tokens."""
     rows = spark.createDataFrame([(r.text, r.verdict) for r in rules], "rule string, verdict string")
-    site = ~F.col("rule").startswith("*")
+    in_host = F.col("rule").startswith("://*")
+    site = ~F.col("rule").startswith("*") & ~in_host
+    text = F.when(in_host, F.expr("substring(rule, 5)")).otherwise(F.expr("substring(rule, 2)"))
     slash = F.expr("instr(rule, '/')")
     host = F.translate(F.expr("substring(rule, 1, instr(rule, '/') - 1)"), UPPER, LOWER)
     path = F.when(slash > 0, F.expr("substring(rule, instr(rule, '/'))"))
-    pattern = F.regexp_replace(_literal(F.expr("substring(rule, 2)")), r"\*", "[^\\\\n]*")
+    pattern = F.regexp_replace(_literal(text), r"\*", "[^\\\\n]*")
     regex = F.when(site, F.concat(F.lit(r"^(?:[^\n]*\.)?"), _literal(host), F.lit("\n"), F.regexp_replace(_literal(path), r"\*", r"\\*")))
     # A token at the open end of a rule may go on in the address, so it can't be looked up.
     closed = F.regexp_extract_all(
-        F.when(site, F.concat(F.lit("."), host, path)).otherwise(F.expr("substring(rule, 2)")),
+        F.when(site, F.concat(F.lit("."), host, path)).otherwise(text),
         F.lit(r"(?<=[^a-zA-Z0-9*])([a-zA-Z0-9]+)(?=[^a-zA-Z0-9*])"), F.lit(1),
     )
-    return rows.select("rule", "verdict", site.alias("site"), regex.alias("sited"), pattern.alias("pattern"), closed.alias("tokens")).select(
-        "rule", "verdict", "site", F.coalesce("sited", "pattern").alias("regex"), "tokens"
+    part = F.when(site, "site").when(in_host, "host").otherwise("address")
+    return rows.select("rule", "verdict", part.alias("part"), regex.alias("sited"), pattern.alias("pattern"), closed.alias("tokens")).select(
+        "rule", "verdict", "part", F.coalesce("sited", "pattern").alias("regex"), "tokens"
     )
 
 
@@ -91,19 +105,21 @@ def judge_urls(pages: DataFrame, rules: list[Rule], patterns: tuple[Rule, ...] =
     for row in table.collect():
         rarest = min(row.tokens, key=lambda t: (common.get(t, 0), t), default="")
         shelves.setdefault(rarest, []).append(row)
-    entry = lambda r: F.struct(F.lit(r.rule).alias("rule"), F.lit(r.verdict).alias("verdict"), F.lit(r.site).alias("site"), F.lit(r.regex).alias("regex"))
-    nothing = F.expr("cast(array() as array<struct<rule:string,verdict:string,site:boolean,regex:string>>)")
+    entry = lambda r: F.struct(F.lit(r.rule).alias("rule"), F.lit(r.verdict).alias("verdict"), F.lit(r.part).alias("part"), F.lit(r.regex).alias("regex"))
+    nothing = F.expr("cast(array() as array<struct<rule:string,verdict:string,part:string,regex:string>>)")
     filed = F.create_map(*[x for token, held in shelves.items() for x in (F.lit(token), F.array(*map(entry, held)))]) if shelves else None
     fetch = lambda t: F.coalesce(F.element_at(filed, t), nothing)
     known = F.array_intersect(F.concat(tokens, F.array(F.lit(""))), F.array(*[F.lit(t) for t in shelves])) if shelves else None
     candidates = F.flatten(F.transform(known, fetch)) if shelves else nothing
     address = F.concat(F.col("host"), F.lit("\n"), F.col("path"))
-    joined = F.concat(F.col("host"), F.col("path"))
-    fitting = F.filter(candidates, lambda r: F.when(r["site"], F.regexp_like(address, r["regex"])).otherwise(F.regexp_like(joined, r["regex"])))
+    joined = F.concat(F.lit("."), F.col("host"), F.col("path"), F.lit("/"))
+    words = F.concat(F.lit("."), F.translate("host", "-", "."), F.lit("."))
+    searched = lambda r: F.when(r["part"] == "site", address).when(r["part"] == "host", words).otherwise(joined)
+    fitting = F.filter(candidates, lambda r: F.regexp_like(searched(r), r["regex"]))
     judged = judged.withColumn("rule", fitting)
-    order = F.transform(F.filter("rule", lambda r: r["site"]), lambda r: F.struct((-F.length(r["rule"])).alias("size"), r["rule"].alias("rule"), r["verdict"].alias("verdict")))
+    order = F.transform(F.filter("rule", lambda r: r["part"] == "site"), lambda r: F.struct((-F.length(r["rule"])).alias("size"), r["rule"].alias("rule"), r["verdict"].alias("verdict")))
     best = F.array_min(order)
-    matched = F.filter("rule", lambda r: ~r["site"])
+    matched = F.filter("rule", lambda r: r["part"] != "site")
     by_pattern = F.when(
         F.exists(matched, lambda r: r["verdict"] == "block") & ~F.exists(matched, lambda r: r["verdict"] == "allow"), "block"
     ).otherwise("allow")

@@ -45,3 +45,14 @@ def test_plan_is_native_and_empty_inputs_work(spark):
     assert judge_urls(df.limit(0), RULES, PATTERNS).count() == 0
     plan = judge_urls(df, RULES)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_patterns_catch_plain_forms_and_host_words(spark):
+    blocked = [
+        "http://a.org/login", "http://a.org/login.php?x=1", "http://doubleclick.net/x", "http://m.casino-win.org/en/1", "http://bestcasino.org",
+        "http://free-bets.org/1", "http://www.cheap-pills.org/", "http://ads-track.org/1", "http://spam-farm.org/1", "http://blog.adult-x.org/1",
+    ]
+    kept = ["http://a.org/logins", "http://a.org/en/casino-history", "http://roads.org/ads-of-1900", "http://oil-spills.org/1", "http://alphabets.org/1", "http://essex.org/1", "", None]
+    df = spark.createDataFrame([(u,) for u in blocked + kept], "url string")
+    got = [r.verdict for r in judge_urls(df, []).collect()]
+    assert got == ["block"] * len(blocked) + ["allow"] * len(kept)
