@@ -5,7 +5,9 @@ ids and long runs of hex digits. Other candidates are runs of characters that
 keys are written in. A window slides over each run and keeps the count of
 every character in it; adding one and dropping one updates the Shannon entropy
 without counting again. A run with a window over the bound of its character
-class is a secret, unless the allow list knows it.
+class is a secret, unless the allow list knows it. Known forms are cut out of a
+run first, and a run that is no secret as a whole is tried again in parts, so
+neither an id nor a harmless word hides the key beside it.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
+# Where a run that is no secret as a whole is cut, one set after the other: names from values, folders, words.
+SEPARATORS = ("=", "/", "+_-")
 # Least entropy, in bits a character, of a window of 20 characters, by the characters of its run.
 BOUNDS = {"hex": 3.0, "letters and digits": 3.6, "all": 3.9}
 # Public identifiers and placeholders that look random.
@@ -67,6 +71,24 @@ def _character_class(run: str) -> str:
     return "letters and digits" if run.isalnum() else "all"
 
 
+def _random_parts(text: str, start: int, end: int, allowed: re.Pattern, separators: tuple[str, ...] = SEPARATORS) -> list[tuple[int, int]]:
+    """(start, end) of the run between two places if it looks random, else of its parts that do."""
+    if end - start < WINDOW:
+        return []
+    run = text[start:end]
+    if not allowed.fullmatch(run):
+        peak = peak_entropy(run)
+        if peak >= BOUNDS[_character_class(run)]:
+            return [(start, end)]
+        if peak < min(BOUNDS.values()):
+            return []
+    for level, cuts in enumerate(separators, 1):
+        if any(c in run for c in cuts):
+            parts = re.finditer(f"[^{cuts}]+", run)
+            return [found for p in parts for found in _random_parts(text, start + p.start(), start + p.end(), allowed, separators[level:])]
+    return []
+
+
 def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every secret in ``text``, in order; ends are exclusive."""
     folded = text.lower()
@@ -78,11 +100,12 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, str, int]]:
     known = sorted((start, end) for start, _, end in found)
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        run = match[0]
-        if any(a < end and start < b for a, b in known) or allowed.fullmatch(run):
-            continue
-        if peak_entropy(run) >= BOUNDS[_character_class(run)]:
-            found.append((start, 3, end))
+        at = start
+        for a, b in [*((a, b) for a, b in known if a < end and start < b), (end, end)]:
+            if at > start and text[at:at + 1] in ("/", "="):
+                at += 1
+            found += [(first, 3, last) for first, last in _random_parts(text, at, a, allowed)]
+            at = max(at, b)
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 
@@ -90,10 +113,10 @@ def secret_spans(text: Column, allow: tuple[str, ...] = ALLOWED) -> Column:
     """Array of (kind, start, end) for the secrets of a text, by start and then kind.
 
     Positions count characters (code points); ends are exclusive. ``allow``
-    holds patterns of whole runs that are never reported for their entropy;
-    known forms are always reported. Spans of different known forms may
-    overlap; entropy adds only runs that no known form touches. NULL, empty
-    and clean texts give an empty array.
+    holds patterns of whole runs, or parts of runs between separators, that are
+    never reported for their entropy; known forms are always reported. Spans of
+    different known forms may overlap; entropy adds only what lies outside
+    them. NULL, empty and clean texts give an empty array.
     """
     pattern = "|".join(f"(?:{p})" for p in allow) or r"(?!)"
 
