@@ -5,6 +5,7 @@ texts. Words of a clause become symbols: an insult or threat with its weight,
 a target (the person addressed), a negation, or a word of reported speech.
 Small transducers follow one of these each; composed, they form one machine
 that walks a clause and weighs its insults and threats by what surrounds them.
+A threat with a target counts even if its words are common in clean texts.
 A text's score is a logistic function of its matched clauses, fitted on the
 same labelled texts.
 """
@@ -15,6 +16,7 @@ import re
 from dataclasses import dataclass, field
 from itertools import product
 from math import exp, log, log1p
+from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -34,26 +36,30 @@ STEM = 4  # letters of the shortest stem
 
 @dataclass
 class Transducer:
-    """Finite-state machine over symbols; a state scales the weight of insults and threats read in it."""
+    """Finite-state machine over symbols; a state scales the weight of insults and threats read in it.
+
+    ``aims`` counts what a state has read of a threat and its target; at 2 the threat is a match.
+    """
 
     moves: dict[tuple[int, str], int]
     scale: list[float]
+    aims: tuple[int, ...] = (0, 0)
 
     def compose(self, other: Transducer) -> Transducer:
-        """The machine that runs both at once and multiplies their scales."""
+        """The machine that runs both at once, multiplies their scales and adds their aims."""
         width = len(other.scale)
         symbols = {s for _, s in self.moves} | {s for _, s in other.moves}
         pairs = list(product(range(len(self.scale)), range(width)))
         moves = {
             (a * width + b, s): self.moves.get((a, s), a) * width + other.moves.get((b, s), b) for a, b in pairs for s in symbols
         }
-        return Transducer(moves, [self.scale[a] * other.scale[b] for a, b in pairs])
+        return Transducer(moves, [self.scale[a] * other.scale[b] for a, b in pairs], tuple(self.aims[a] + other.aims[b] for a, b in pairs))
 
 
 # Each machine starts in state 0 and keeps its state on symbols that it has no move for.
 INSULT = Transducer({(0, "insult"): 1}, [1.0, 1.0])
-THREAT = Transducer({(0, "threat"): 1}, [1.0, 1.25])
-TARGET = Transducer({(0, "target"): 1}, [1.0, 1.25])
+THREAT = Transducer({(0, "threat"): 1}, [1.0, 1.25], (0, 1))
+TARGET = Transducer({(0, "target"): 1}, [1.0, 1.25], (0, 1))
 NEGATION = Transducer({(0, "negation"): 1, (1, "insult"): 0, (1, "threat"): 0}, [1.0, 0.75])
 REPORTED = Transducer({(0, "report"): 1}, [1.0, 0.75])
 GRAMMAR = INSULT.compose(THREAT).compose(TARGET).compose(NEGATION).compose(REPORTED)
@@ -64,12 +70,13 @@ class ToxicityModel:
     """Learned stems with their weights, and the logistic function over clause features."""
 
     stems: dict[str, float]
-    factors: list[float] = field(default_factory=lambda: [0.0] * 5)
+    factors: list[float] = field(default_factory=lambda: [0.0] * 6)
     grammar: Transducer = field(default_factory=lambda: GRAMMAR)
 
     def __post_init__(self) -> None:
         self.opens = frozenset(s[:STEM] for s in self.stems)
         self.longest = max(map(len, self.stems), default=0)
+        self.threat = median(self.stems.values()) if self.stems else 1.0  # a threat weighs as much as a usual insult
 
     def weight(self, word: str) -> float:
         """Largest weight of the word itself or of a stem that it starts with."""
@@ -78,7 +85,12 @@ class ToxicityModel:
 
     def clause_weight(self, words: list[str]) -> float:
         """Weight of the insults and threats of a clause, each scaled by the state it is read in."""
+        return sum(self.clause_parts(words))
+
+    def clause_parts(self, words: list[str]) -> tuple[float, float]:
+        """Weight of a clause's learned words, and of threats with a target whose words were not learned."""
         state, total, moves = 0, 0.0, self.grammar.moves
+        threats = waiting = 0.0
         for word in words:
             weight = self.weight(word) if word[:STEM] in self.opens else 0.0
             if weight:
@@ -92,23 +104,27 @@ class ToxicityModel:
                 symbol = "report"
             elif word in THREATS:
                 symbol = "threat"
+                waiting += self.threat * self.grammar.scale[state]
             else:
                 continue
             state = moves.get((state, symbol), state)
-        return total
+            if waiting and self.grammar.aims[state] == 2:
+                threats, waiting = threats + waiting, 0.0
+        return total, threats
 
     def features(self, text: str | None) -> list[float]:
         """What the clauses of a whole text add up to."""
         text = (text or "").lower()
         words = WORD.findall(text)
-        opens, weights = self.opens, []
-        if any(w[:STEM] in opens for w in words):
+        opens, weights, threats = self.opens, [], 0.0
+        if any(w[:STEM] in opens for w in words) or not THREATS.isdisjoint(words):
             for clause in CLAUSE.findall(text):
-                found = self.clause_weight(WORD.findall(clause))
-                if found:
-                    weights.append(found)
+                learned, threat = self.clause_parts(WORD.findall(clause))
+                threats += threat
+                if learned or threat:
+                    weights.append(learned + threat)
         total = sum(weights)
-        return [1.0, log1p(total), log1p(1000 * total / (len(words) + 20)), max(weights, default=0.0), float(len(weights) > 1)]
+        return [1.0, log1p(total), log1p(1000 * total / (len(words) + 20)), max(weights, default=0.0), float(len(weights) > 1), log1p(threats)]
 
     def score(self, text: str | None) -> float:
         z = sum(a * b for a, b in zip(self.factors, self.features(text)))
@@ -152,7 +168,7 @@ def train_toxicity(
     )
     sums = counts.agg(F.sum("bad"), F.sum("good")).first()
     if not sums[0] or not sums[1]:
-        return ToxicityModel({}, [-50.0, 0.0, 0.0, 0.0, 0.0])
+        return ToxicityModel({}, [-50.0, 0.0, 0.0, 0.0, 0.0, 0.0])
     prefixes = F.transform(F.sequence(F.lit(STEM), F.length("word")), lambda k: F.concat(F.substring("word", F.lit(1), k), F.lit("*")))
     stems = (
         counts.where(F.length("word") >= STEM)
@@ -170,7 +186,7 @@ def train_toxicity(
 
     seen = drawn.where("half = 1").select(features("text").alias("x"), "toxic").collect()
     if not seen:
-        return ToxicityModel({}, [-50.0, 0.0, 0.0, 0.0, 0.0])
+        return ToxicityModel({}, [-50.0, 0.0, 0.0, 0.0, 0.0, 0.0])
     factors = _fit(np.array([r.x for r in seen]), np.array([r.toxic for r in seen], float))
     return ToxicityModel(model.stems, factors)
 
@@ -179,7 +195,7 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """Score of each whole text from 0 to 1, higher for texts more likely toxic.
 
     NULL and empty texts have no clause and get the score of any text without
-    an insult.
+    an insult or threat.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

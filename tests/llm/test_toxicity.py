@@ -28,3 +28,19 @@ def test_composed_grammar_weighs_the_clause():
     assert weight("a blorg") == 2.0 and weight("a b c") == 0
     assert weight("you blorg") > weight("blorg") > weight("not blorg") > weight("they said not blorg")
     assert len(GRAMMAR.scale) == 32
+
+
+def test_threats_made_of_common_words_count(spark):
+    model = ToxicityModel({"blorg": 2.0})
+    weight = lambda clause: model.clause_weight(clause.split())
+    assert weight("i will hurt you") == weight("you i will hurt") / 1.25 > weight("i will not hurt you") > 0
+    assert weight("my feet hurt") == weight("i will call you") == 0
+    rng = random.Random(4)
+    text = lambda end: " ".join(rng.choice(["ba", "ce", "di", "fo"]) for _ in range(30)) + ". " + end
+    ends = ["You blorg", "My feet hurt. I will call you", "My feet hurt. I will call you", "Good day"]
+    insults = spark.createDataFrame([(text(ends[i % 4]), int(i % 4 == 0)) for i in range(400)], "text string, toxic int")
+    learned = train_toxicity(insults)
+    assert "hurt" not in learned.stems
+    assert learned.score(text("I will hurt you")) >= 0.7 and learned.score(text(ends[1])) < 0.2
+    harmless = spark.createDataFrame([(text("It may hurt you"), 0) for _ in range(200)], "text string, toxic int")
+    assert train_toxicity(insults.union(harmless)).score(text("It may hurt you")) < 0.2
