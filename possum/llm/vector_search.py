@@ -63,12 +63,14 @@ def cover_tree(points: np.ndarray, leaf: int = LEAF_ROWS) -> Node:
     return root
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each query's k best points, ties to smaller ids; missing places have id -1.
+def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int, filled: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of each query's k best points, ties to smaller ids; missing places score minus infinity.
 
-    A point may carry several ids (one column each, -1 for none); a query never
-    finds its own id.
+    A point may carry several ids, one column each; ``filled`` tells which
+    places of ``point_ids`` hold one (all, if not given). A query never finds
+    its own id.
     """
+    filled = np.ones(point_ids.shape, bool) if filled is None else filled
     scores = np.full((len(queries), k), -np.inf)
     ids = np.full((len(queries), k), -1, np.int64)
     left, right = cover_tree(queries), cover_tree(points)
@@ -85,12 +87,12 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point
         if not q.children and not p.children:
             found = np.repeat(queries[q.rows] @ points[p.rows].T, point_ids.shape[1], axis=1)
             names = np.broadcast_to(point_ids[p.rows].ravel(), found.shape)
-            found = np.where((names < 0) | (names == query_ids[q.rows][:, None]), -np.inf, found)
+            found = np.where(~filled[p.rows].ravel() | (names == query_ids[q.rows][:, None]), -np.inf, found)
             found = np.concatenate([scores[q.rows], found], axis=1)
             names = np.concatenate([ids[q.rows], names], axis=1)
             order = np.lexsort((names, -found), axis=1)[:, :k]
             scores[q.rows] = np.take_along_axis(found, order, axis=1)
-            ids[q.rows] = np.where(np.isneginf(scores[q.rows]), -1, np.take_along_axis(names, order, axis=1))
+            ids[q.rows] = np.take_along_axis(names, order, axis=1)
             continue
         split = [(a, p) for a in q.children] if q.children and (q.radius >= p.radius or not p.children) else [(q, b) for b in p.children]
         for pair in split:
@@ -112,12 +114,13 @@ def _meet(k: int):
                 same = points[points["vector"].map(len) == size]
                 if not len(same) or not size:
                     continue
-                ids = np.full((len(same), k + 1), -1, np.int64)
+                ids = np.zeros((len(same), k + 1), np.int64)
+                filled = np.zeros(ids.shape, bool)
                 for row, held in enumerate(same["ids"]):
-                    ids[row, :len(held)] = held
+                    ids[row, :len(held)], filled[row, :len(held)] = held, True
                 names = own["query_id"].to_numpy()
-                scores, found = search(_matrix(own["vector"]), names, _matrix(same["vector"]), ids, k)
-                held = found >= 0
+                scores, found = search(_matrix(own["vector"]), names, _matrix(same["vector"]), ids, k, filled)
+                held = ~np.isneginf(scores)
                 parts.append(pd.DataFrame({"query_id": np.repeat(names, k)[held.ravel()], "vec_id": found[held], "score": scores[held]}))
         return pd.concat(parts).astype(columns) if parts else pd.DataFrame({c: pd.Series(dtype=t) for c, t in columns.items()})
 
@@ -132,7 +135,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, id_column: str = "vec_id", v
     ``score``; ties go to smaller ids, and a query with fewer candidates has
     fewer rows. Rows whose id or vector is NULL, empty, or holds a NULL or
     non-finite component take no part; vectors only meet those of their own
-    length; rows that repeat an id and vector count once. Ids are not negative.
+    length; rows that repeat an id and vector count once.
     """
     x = F.col(vector_column)
     number = lambda v: v.cast("double")

@@ -34,6 +34,13 @@ def test_equals_all_inner_products(spark, monkeypatch):
     assert vector_search.top_k(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_negative_ids_are_found(spark):
+    rows = [(i * 10 - 55 if i % 2 else -i * 10, [float(i % 7), float(i % 5), 1.0]) for i in range(30)] + [(-1, [9.0, 9.0, 9.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = vector_search.top_k(df, F.col("vec_id") % 10 == 0, k=4)
+    assert sorted(map(tuple, got.collect())) == plain(rows, 4)
+
+
 def test_trees_cover_their_points_and_prune(monkeypatch):
     rng = np.random.default_rng(2)
     points = np.round(np.repeat(rng.normal(size=(20, 8)) * 1000, 50, axis=0) + rng.normal(size=(1000, 8)) * 5)
