@@ -1,9 +1,9 @@
-"""Exact top-k search by inner product over two cover trees.
+"""Exact top-k search by inner product over two ball trees.
 
 Vectors are dealt into blocks, queries into groups. Where a group meets a
-block, both are indexed: a cover tree's node holds a centre and the radius
-that covers all vectors below it, and its children cover them with half that
-radius. Pairs of a query node and a data node are visited from the most
+block, both are indexed: a ball tree's node holds a centre and the radius that
+covers all vectors below it, and its children split them around points that
+lie far apart. Pairs of a query node and a data node are visited from the most
 promising one. No inner product in a pair exceeds the centres' product plus
 what the radii allow; if that lies below the worst k-th score of the query
 node's queries, the pair is dropped with everything below it.
@@ -40,8 +40,8 @@ class Node:
         self.children: list[Node] = []
 
 
-def cover_tree(points: np.ndarray, leaf: int = LEAF_ROWS) -> Node:
-    """Split every node into children that cover its points with half its radius, down to small leaves."""
+def ball_tree(points: np.ndarray, leaf: int = LEAF_ROWS) -> Node:
+    """Split every node around points that lie far apart, down to small leaves."""
     root = Node(points, np.arange(len(points)))
     open_nodes = [root]
     while open_nodes:
@@ -73,7 +73,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point
     filled = np.ones(point_ids.shape, bool) if filled is None else filled
     scores = np.full((len(queries), k), -np.inf)
     ids = np.full((len(queries), k), -1, np.int64)
-    left, right = cover_tree(queries), cover_tree(points)
+    left, right = ball_tree(queries), ball_tree(points)
 
     def bound(q: Node, p: Node) -> float:
         return float(q.centre @ p.centre) + q.norm * p.radius + p.norm * q.radius + q.radius * p.radius + 1e-6

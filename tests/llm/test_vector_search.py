@@ -44,7 +44,7 @@ def test_negative_ids_are_found(spark):
 def test_trees_cover_their_points_and_prune(monkeypatch):
     rng = np.random.default_rng(2)
     points = np.round(np.repeat(rng.normal(size=(20, 8)) * 1000, 50, axis=0) + rng.normal(size=(1000, 8)) * 5)
-    stack = [vector_search.cover_tree(points, 32)]
+    stack = [vector_search.ball_tree(points, 32)]
     while stack:
         node = stack.pop()
         assert np.linalg.norm(points[node.rows] - node.centre, axis=1).max() <= node.radius + 1e-9
