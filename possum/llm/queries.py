@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from possum.llm.bpe import decode_ids, encode_texts, open_tokenizer, tokenizer_file
 from possum.llm.decontamination import with_benchmark_matches
+from possum.llm.exact_dedup import exact_copies
 from possum.llm.language_id import UNDETERMINED, identify_language, train_languages
 from possum.llm.repeated_text import remove_repeats
 from possum.llm.secret_scan import KINDS, secret_spans
@@ -119,3 +120,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[of(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
     )
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have equal texts, and which one of each group stays."""
+    return exact_copies(read_table(prepare_for_texts(spark), folder, "documents"))
