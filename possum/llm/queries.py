@@ -21,7 +21,7 @@ from possum.llm.secret_scan import KINDS, secret_spans
 from possum.llm.session import prepare_for_texts
 from possum.llm.simhash_dedup import near_duplicates
 from possum.llm.token_files import read_token_files, write_token_files
-from possum.llm.toxicity import toxicity_score, train_toxicity
+from possum.llm.toxicity import draw_labelled, toxicity_score, train_toxicity
 from possum.llm.url_rules import Rule, judge_urls
 from possum.llm.vector_search import top_k
 from possum.session import workspace
@@ -79,8 +79,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two of three folds of the labelled ones."""
     docs, labels = (read_table(prepare_for_texts(spark), folder, name) for name in ("documents", "labels"))
     held_out = fold_of("doc_id", 3) == 1
-    labelled = docs.where(~held_out).join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    model = train_toxicity(labelled.select("text", "toxic"))
+    model = train_toxicity(draw_labelled(docs, labels.where(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from possum.llm.components import settle
+
 # Function words of English, French, German and Spanish that change what an insult means.
 TARGETS = frozenset("you your yours yourself u tu toi te vous votre du dich dir dein deine ihr euch tú vosotros usted ustedes".split())
 NEGATIONS = frozenset("not never no nobody isn't aren't don't ne pas jamais nicht kein keine nie nunca ningún jamás".split())
@@ -142,21 +144,35 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> list[float]:
     return factors.tolist()
 
 
+def draw_labelled(
+    docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
+) -> DataFrame:
+    """Texts and labels of about ``max_texts`` documents, drawn at random from all labelled ones.
+
+    Ids are drawn before any text is read. There are never many more than
+    ``max_texts`` of them, so they go to every task and no text is shuffled.
+    Rows with a NULL id, text or label are left out.
+    """
+    rows = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).dropna()
+    drawn = settle(rows.sample(min(1.0, max_texts / max(1, rows.count())), seed=11))
+    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(drawn), "id").select("text", "toxic").dropna()
+
+
 def train_toxicity(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", max_texts: int = 20_000, least_texts: int = 5, least_weight: float = 1.5
+    labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", least_texts: int = 5, least_weight: float = 1.5
 ) -> ToxicityModel:
     """Learn insult stems and their weights from texts labelled 1 (toxic) or 0.
 
-    About ``max_texts`` rows are drawn at random from all labelled rows and read
-    whole; the stems come from half of them, the logistic function from the
-    other half, so that it sees stems as they do on new texts. A stem is kept
-    if at least ``least_texts`` toxic texts hold it and it is more frequent in
-    toxic texts by a factor of e to ``least_weight``. Rows with a NULL text or
-    label teach nothing; without both labels every text scores 0.
+    All rows are read whole; :func:`draw_labelled` bounds their number. The
+    stems come from half of them, the logistic function from the other half, so
+    that it sees stems as they do on new texts. A stem is kept if at least
+    ``least_texts`` toxic texts hold it and it is more frequent in toxic texts by
+    a factor of e to ``least_weight``, where a word counts up to four times a
+    text, so that no single text makes a stem. Rows with a NULL text or label
+    teach nothing; without both labels every text scores 0.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")).dropna()
-    total = rows.count()
-    drawn = rows.sample(min(1.0, max_texts / max(1, total)), seed=11).withColumn("half", F.abs(F.xxhash64("text") % 2))
+    drawn = settle(rows.withColumn("half", F.abs(F.xxhash64("text") % 2)))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     counts = (
         drawn.where("half = 0").select("toxic", F.xxhash64("text").alias("row"), F.explode(words).alias("word"))
