@@ -9,7 +9,8 @@ with another one are read further.
 
 Every split counts its groups before they are joined with the documents, so a
 group of very many copies costs one row per task there, and the join may
-deal its documents over many tasks.
+deal its documents over many tasks. Documents move to their group by a shuffle
+at every size, so the work grows in step with the input.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     start = [F.octet_length("bytes").cast("long").alias("part"), F.substring("bytes", 1, FIRST_BYTES).alias("stretch")]
     shared = stored(rows.select(*start).groupBy("part", "stretch").count().where("count > 1").drop("count"), "beginnings")
     rows = stored(
-        rows.select("*", *start).join(shared.withColumn("shared", F.lit(True)), ["part", "stretch"], "left").select(
+        rows.select("*", *start).join(shared.withColumn("shared", F.lit(True)).hint("merge"), ["part", "stretch"], "left").select(
             F.monotonically_increasing_id().alias("row"), "id", "text_sha256", F.when(F.col("shared"), F.col("part")).alias("part"),
             F.octet_length("bytes").alias("size"), F.when(F.col("shared"), F.col("bytes")).alias("bytes"),
         ),
@@ -63,7 +64,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         read += step
         going_on = (F.col("size") > read) & F.col("keeper").isNotNull()
         rows = stored(
-            named.join(groups.where("group_size > 1"), ["part", "stretch"], "left").select(
+            named.join(groups.where("group_size > 1").hint("merge"), ["part", "stretch"], "left").select(
                 "row", "id", "text_sha256", F.col("keeper").alias("part"), "size", "keep_id", "group_size",
                 F.when(going_on, F.substring("bytes", step + 1, _TO_THE_END)).alias("bytes"),
             ),
