@@ -15,8 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from possum.operators.star import lines_with_tickets
-
 ALL = "all"
 WINDOW_DAYS = 7
 PRIOR_WEEK_DAYS = 7
@@ -126,18 +124,22 @@ def filtered_items(items: DataFrame, filtered_sales: DataFrame, state: FilterSta
     return out.where(cats) if cats is not None else out
 
 
-def window_lines(line_fact: DataFrame, filtered_sales: DataFrame, state: FilterState = DEFAULT_FILTERS) -> DataFrame:
-    """:func:`filtered_items` computed from the line fact and the filtered tickets.
+def window_items(items: DataFrame, filtered_sales: DataFrame, state: FilterState = DEFAULT_FILTERS,
+                 date_range: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """:func:`filtered_items` from the items view alone, as far as it can tell.
 
-    Equal to filtering the items view, but only the window's lines are
-    joined to their tickets: the line fact is first semi-joined with the
-    window's sale ids (small, so broadcast at run time), then the ticket
-    columns come from the filtered tickets themselves.
+    Lines carry their ticket's date, store, order type and daypart, so these
+    filters skip whole dates and need no join. Only a cashier list does: lines
+    don't name the cashier.
     """
-    cats = category_predicate(state)
-    lines = line_fact.where(cats) if cats is not None else line_fact
-    lines = lines.join(filtered_sales.select("sale_id"), "sale_id", "left_semi")
-    return lines_with_tickets(lines, filtered_sales)
+    if state.staff:
+        return filtered_items(items, filtered_sales, state)
+    out = items.where(F.col("voided").isNotNull())
+    if date_range is not None:
+        out = out.where(F.col("date").between(F.lit(date_range[0]), F.lit(date_range[1])))
+    for part in (attribute_predicate(state), category_predicate(state)):
+        out = out if part is None else out.where(part)
+    return out
 
 
 def non_void_items(filtered_lines: DataFrame, exclude_voided: bool = True) -> DataFrame:

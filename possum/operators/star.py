@@ -33,6 +33,7 @@ from possum.schemas import (
     ITEMS_VIEW_COLUMNS,
     LINE_COLUMNS,
     LINE_FACT_COLUMNS,
+    LINE_TICKET_COLUMNS,
     PRECEDENCE_COLUMNS,
     SALES_FACT_COLUMNS,
     TICKET_COLUMNS,
@@ -210,19 +211,20 @@ def dim_product(lines: DataFrame) -> DataFrame:
     return product_versions(lines).select(*DIM_PRODUCT_COLUMNS)
 
 
-def lines_with_tickets(lines: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Left join of lines to their tickets on sale_id, keeping orphan lines.
+def with_ticket_columns(lines: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Lines with what they need to know of their ticket, NULL for those without one.
 
     Lines without a sale id can never match; they bypass the join so that
     NULL keys do not pile up in one shuffle partition.
     """
-    ticket_cols = tickets.select(
-        "sale_id", "location_id", "location_name", "order_type", "ts_local", "date", "hour",
-        "daypart", "voided", "refunded",
+    known = tickets.select("sale_id", *LINE_TICKET_COLUMNS)
+    keyed = lines.where(F.col("sale_id").isNotNull()).join(known, "sale_id", "left")
+    nothing = {c: F.lit(None).cast(known.schema[c].dataType) for c in LINE_TICKET_COLUMNS}
+    return keyed.unionByName(lines.where(F.col("sale_id").isNull()).withColumns(nothing))
+
+
+def items_view(lines: DataFrame) -> DataFrame:
+    """Stored lines with their ticket's store, local time and flags; no join is left to do."""
+    return lines.withColumns({"date": F.col("sale_date"), "hour": F.hour("ts_local")}).withColumn("daypart", daypart(F.col("hour"))).select(
+        *ITEMS_VIEW_COLUMNS
     )
-    keyed = lines.where(F.col("sale_id").isNotNull()).join(ticket_cols, "sale_id", "left")
-    unkeyed = lines.where(F.col("sale_id").isNull())
-    for field in ticket_cols.schema.fields:
-        if field.name != "sale_id":
-            unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.select(*ITEMS_VIEW_COLUMNS).unionByName(unkeyed.select(*ITEMS_VIEW_COLUMNS))

@@ -12,11 +12,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import possum
 from possum.operators import baskets, cleaning, filters, kpis, learning, managers, options, quality, reports, restatements, sketches, star
 from possum.plans import intake, storage
 from possum.plans.warehouse import Warehouse
@@ -24,12 +24,16 @@ from possum.session import prepare, workspace
 from possum.sources import tables
 from possum.streaming.live import store_day_spikes
 
+# Part of every key under which loaded tables are found again; raise it with each change to parsing,
+# cleaning or loading, so that no job reads what an older version made.
+LOAD_VERSION = 2
+
 _LOADED: dict[tuple[str, str], Warehouse] = {}
 
 
 def landing_signature(spark: SparkSession, landing_dir: str) -> str:
     paths = [tables.table_path(landing_dir, t) for t in (tables.TICKETS, tables.LINES, tables.STORES)]
-    text = f"{possum.__version__}|{os.path.abspath(landing_dir)}|{storage.file_signature(spark, paths)}"
+    text = f"{LOAD_VERSION}|{os.path.abspath(landing_dir)}|{storage.file_signature(spark, paths)}"
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
@@ -120,7 +124,7 @@ class ReportWindow:
         self.state = state
         self.range = filters.resolve_range(self.sales, state)
         self.filtered = filters.filter_sales(self.sales, self.items, state, date_range=self.range)
-        self.lines = filters.window_lines(wh.line_fact(), self.filtered, state)
+        self.lines = filters.window_items(self.items, self.filtered, state, self.range)
 
     def non_void(self, exclude_voided: bool = True) -> DataFrame:
         return filters.non_void_items(self.lines, exclude_voided)
@@ -376,9 +380,7 @@ def api_pull_outcomes(spark: SparkSession, landing_dir: str) -> DataFrame:
 def merged_warehouse(spark: SparkSession, landing_dir: str) -> Warehouse:
     """The loaded warehouse with the landed documents merged in, kept apart from the base."""
     base = warehouse(spark, landing_dir)
-    docs_sig = storage.file_signature(spark, [tables.table_path(landing_dir, tables.DOCUMENTS)])
-    key = hashlib.sha1(f"{landing_signature(spark, landing_dir)}|{docs_sig}".encode("utf-8")).hexdigest()[:16]
-    target = Warehouse(spark, workspace(spark, "merged", key))
+    target = Warehouse(spark, workspace(spark, "merged", _documents_key(spark, landing_dir)))
     if not target.is_loaded():
         intake.apply_documents(
             target, base, tables.export_documents(spark, landing_dir), tables.store_directory(spark, landing_dir)
@@ -390,6 +392,27 @@ def warehouse_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     return merged_warehouse(spark, landing_dir).sales_fact()
 
 
+def _documents_key(spark: SparkSession, landing_dir: str) -> str:
+    docs_sig = storage.file_signature(spark, [tables.table_path(landing_dir, tables.DOCUMENTS)])
+    return hashlib.sha1(f"{landing_signature(spark, landing_dir)}|{docs_sig}".encode("utf-8")).hexdigest()[:16]
+
+
+def warehouse_daily_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merge the landed documents day by day into a branch of the loaded warehouse; one row per changed date."""
+    base = warehouse(spark, landing_dir)
+    target = Warehouse(spark, workspace(spark, "daily", _documents_key(spark, landing_dir)))
+    docs, directory = tables.export_documents(spark, landing_dir), tables.store_directory(spark, landing_dir)
+    return intake.merge_day_by_day(target, base, docs, directory)
+
+
+def file_list_load(spark: SparkSession, landing_dir: str, files: list[int] | None = None) -> DataFrame:
+    """Ticket fact of a new warehouse loaded from listed documents alone; the later one in the list wins."""
+    prepare(spark)
+    target = Warehouse(spark, workspace(spark, "listed", uuid.uuid4().hex))
+    docs, directory = tables.export_documents(spark, landing_dir), tables.store_directory(spark, landing_dir)
+    return intake.load_listed(target, docs, directory, files).sales_fact()
+
+
 # -- learned and statistical analytics ----------------------------------------------------
 def spike_models(spark: SparkSession, landing_dir: str):
     """Fit (or reuse) the incident models for this landing folder.

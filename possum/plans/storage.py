@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{8})$")
@@ -55,26 +57,12 @@ def current_path(spark: SparkSession, table_dir: str) -> str | None:
     return version_path(table_dir, found[-1]) if found else None
 
 
-def publish(df: DataFrame, table_dir: str, version: int | None = None,
-            partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version and return its path.
-
-    With an explicit ``version`` (a stream's batch id, say) a rerun rewrites
-    the same version instead of adding one, which keeps replays idempotent.
-    """
+def publish(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new version and return its path."""
     spark = df.sparkSession
-    if version is None:
-        found = versions(spark, table_dir)
-        version = (found[-1] + 1) if found else 1
-    path = version_path(table_dir, version)
-    if partition_by:
-        # Adaptive rebalance: rows of one partition value go to few files, and a
-        # hot value is split across tasks instead of landing in one.
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    found = versions(spark, table_dir)
+    path = version_path(table_dir, (found[-1] + 1) if found else 1)
+    df.write.mode("overwrite").parquet(path)
     # The schema travels with the version: an empty version has no data file
     # to infer it from.
     write_text(spark, f"{path}/_schema.json", df.schema.json())
@@ -95,6 +83,41 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return read_version(spark, path) if path else None
 
 
+def publish_dates(df: DataFrame, table_dir: str, by: str) -> dict[str, str]:
+    """Write ``df`` with one new folder per date of column ``by``; returns date text -> folder.
+
+    Each call has folders of its own beside those of earlier ones, so readers
+    of earlier folders are not disturbed and a retried write never mixes with
+    what a failed one left. Rows without a date share a folder.
+    """
+    version = f"v{uuid.uuid4().hex}"
+    # Adaptive rebalance: one date's rows go to few files, and a hot date is split across tasks.
+    df.withColumn("version", F.lit(version)).hint("rebalance", by).write.mode("append").partitionBy(by, "version").parquet(table_dir)
+    fs, _, jvm = _fs(df.sparkSession, table_dir)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{by}=*/version={version}"))
+    folders = [status.getPath() for status in found]
+    return {path.getParent().getName().split("=", 1)[1]: path.toString() for path in folders}
+
+
+def read_dates(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    """Rows of the given date folders; filters on the date skip whole folders."""
+    tables: dict[str, list[str]] = {}
+    for folder in folders:
+        tables.setdefault(folder.rsplit("/", 2)[0], []).append(folder)
+    parts = [spark.read.schema(schema).option("basePath", root).parquet(*own).select(*schema.names) for root, own in tables.items()]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    for more in parts[1:]:
+        parts[0] = parts[0].unionByName(more)
+    return parts[0]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder or file that the caller made."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a model note) through Hadoop."""
     fs, hpath, _ = _fs(spark, path)
@@ -122,6 +145,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_texts(spark: SparkSession, folder: str) -> list[str]:
+    """Contents of the small text files in a folder; none if it does not exist."""
+    fs, hpath, _ = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [read_text(spark, status.getPath().toString()) or "" for status in fs.listStatus(hpath)]
+
+
 def file_signature(spark: SparkSession, paths: list[str]) -> str:
     """Sizes and modification times of input files, to tell inputs apart."""
     parts = []

@@ -1,33 +1,40 @@
-"""The star schema on Parquet: full loads, keyed upserts and enriched views.
+"""The star schema on Parquet: full loads, keyed merges and enriched views.
 
-Layout under one root folder, each table versioned (see ``storage``):
+Tables under one root folder:
 
-* ``sales_fact``   one current row per sale, partitioned by local ``sale_date``
-* ``line_fact``    one current row per line item
+* ``sales_fact``   one current row per sale, one folder per local ``sale_date``
+* ``line_fact``    one current row per line item, in the folder of its ticket's
+  date and with the ticket's store, time and flags, so reports on lines need no join
 * ``dim_location``, ``dim_calendar``, ``dim_staff``, ``dim_product``
 * ``ticket_quarantine``  raw ticket rows that could not be loaded, with a reason
+* live tables, see :mod:`possum.plans.live_tables`, if the warehouse keeps any
 
 Facts keep the precedence of their row (file time, source file, digest), so
 later merges can tell whether an incoming row is newer than the stored one.
 
-A load or merge writes new versions of every table it touches and then one
-snapshot file naming the version of each table. Readers follow the latest
-snapshot, so a job that dies half way publishes nothing.
+A load or merge first writes new folders and then one snapshot file that names
+the folders of every table. A merge writes only the dates it changes and names
+the old folders for all others. Readers follow a snapshot, so a job that dies
+half way publishes nothing, and a reader never sees a mix. One writer at a
+time: two at once would publish snapshots that miss each other's changes.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from possum.functions import day_name, daypart
 from possum.operators import cleaning, star
-from possum.operators.star import lines_with_tickets
 from possum.operators.dedup import latest_per_key
-from possum.plans import storage
+from possum.plans import live_tables, storage
 from possum.schemas import (
     DIM_CALENDAR_COLUMNS,
     DIM_LOCATION_COLUMNS,
@@ -35,6 +42,7 @@ from possum.schemas import (
     DIM_STAFF_COLUMNS,
     ITEMS_VIEW_NAME,
     LINE_FACT_COLUMNS,
+    LINE_TICKET_COLUMNS,
     PRECEDENCE_COLUMNS,
     REJECT_COLUMNS,
     SALES_FACT_COLUMNS,
@@ -54,32 +62,54 @@ QUARANTINE = "ticket_quarantine"
 DOCUMENT_QUARANTINE = "document_quarantine"
 PRODUCT_PRECEDENCE = ["_file_time", "_source_file"]
 SNAPSHOTS = "_snapshots"
+READERS = "_readers"
 STREAMS = "_streams"
 CORE_TABLES = (SALES_FACT, LINE_FACT, DIM_LOCATION, DIM_CALENDAR, DIM_STAFF, DIM_PRODUCT, QUARANTINE)
 
+BY_DATE = "sale_date"
+STORED_TICKET = [*SALES_FACT_COLUMNS, *PRECEDENCE_COLUMNS]
+STORED_LINE = [*LINE_FACT_COLUMNS, *LINE_TICKET_COLUMNS, *PRECEDENCE_COLUMNS]
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a date
+
+
+@dataclass
+class Changes:
+    """What a merge did to tickets."""
+
+    before: DataFrame  # stored rows that were replaced
+    after: DataFrame  # rows that replaced them or are new
+    state: DataFrame  # all rows of the dates that were rewritten, as they are now
+
 
 class Warehouse:
     """A star schema rooted at one folder (shared storage on a cluster)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, number: int | None = None):
+        """``number`` opens the warehouse as one snapshot left it, for reading only."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pending: dict[str, str] = {}
+        self.number = number
+        self._pending: dict[str, object] = {}
+        self._made: list[str] = []
+        self._open: dict[str, DataFrame] = {}
 
     # -- snapshots ----------------------------------------------------------
-    def snapshot(self) -> tuple[int, dict[str, str]]:
-        """(number, table -> version path) of the latest committed snapshot."""
-        found = storage.versions(self.spark, self.table_dir(SNAPSHOTS))
-        if not found:
-            return 0, {}
-        text = storage.read_text(self.spark, storage.version_path(self.table_dir(SNAPSHOTS), found[-1]) + "/tables.json")
-        return found[-1], json.loads(text or "{}")
+    def snapshot(self, number: int | None = None) -> tuple[int, dict]:
+        """(number, table -> its folders) of the latest committed snapshot, or of a given one."""
+        number = self.number if number is None else number
+        if number is None:
+            found = storage.versions(self.spark, self.table_dir(SNAPSHOTS))
+            if not found:
+                return 0, {}
+            number = found[-1]
+        text = storage.read_text(self.spark, storage.version_path(self.table_dir(SNAPSHOTS), number) + "/tables.json")
+        return number, json.loads(text or "{}")
 
     def last_batch(self, stream: str) -> int:
         """Last micro-batch of a stream that a snapshot holds; -1 before the first."""
         return self.snapshot()[1].get(STREAMS, {}).get(stream, -1)
 
-    def commit(self, number: int | None = None, batch: tuple[str, int] | None = None) -> int:
+    def commit(self, batch: tuple[str, int] | None = None) -> int:
         """Publish every table written since the last commit in one snapshot.
 
         ``batch`` names the stream and micro-batch that the tables come from,
@@ -89,35 +119,94 @@ class Warehouse:
         tables = {**tables, **self._pending}
         if batch is not None:
             tables[STREAMS] = {**tables.get(STREAMS, {}), batch[0]: batch[1]}
-        number = current + 1 if number is None else number
-        folder = storage.version_path(self.table_dir(SNAPSHOTS), number)
+        folder = storage.version_path(self.table_dir(SNAPSHOTS), current + 1)
         storage.write_text(self.spark, f"{folder}/tables.json", json.dumps(tables, sort_keys=True))
         storage.write_text(self.spark, f"{folder}/_SUCCESS", "")
         self._pending = {}
-        return number
+        return current + 1
+
+    @contextmanager
+    def reading(self) -> Iterator["Warehouse"]:
+        """The latest snapshot, kept from removal until the block ends."""
+        number = self.snapshot()[0]
+        marker = f"{self.root}/{READERS}/{uuid.uuid4().hex}"
+        storage.write_text(self.spark, marker, str(number))
+        try:
+            yield Warehouse(self.spark, self.root, number)
+        finally:
+            storage.remove(self.spark, marker)
+
+    def remove_old_versions(self, keep: int = 2) -> int:
+        """Remove folders that this object wrote and that no kept snapshot names; returns their number.
+
+        Kept are the last ``keep`` snapshots and those held by :meth:`reading`.
+        Folders that another run wrote are never touched.
+        """
+        numbers = storage.versions(self.spark, self.table_dir(SNAPSHOTS))
+        held = {int(text) for text in storage.read_texts(self.spark, f"{self.root}/{READERS}")}
+        named = set()
+        for number in {*numbers[-keep:], *held}:
+            for table in self.snapshot(number)[1].values():
+                named.update(_folders(table))
+        for table in self._pending.values():
+            named.update(_folders(table))
+        old = [folder for folder in self._made if folder not in named]
+        for folder in old:
+            storage.remove(self.spark, folder)
+        self._made = [folder for folder in self._made if folder in named]
+        return len(old)
 
     # -- table access -------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _entry(self, name: str, committed: bool = False):
+        own = None if committed else self._pending.get(name)
+        return own or self.snapshot()[1].get(name)
+
+    def _frame(self, entry) -> DataFrame:
+        """Rows of a snapshot's table; folders never change, so their file lists are kept."""
+        key = json.dumps(entry, sort_keys=True)
+        if key not in self._open:
+            if isinstance(entry, str):
+                self._open[key] = storage.read_version(self.spark, entry)
+            else:
+                schema = StructType.fromJson(json.loads(entry["schema"]))
+                self._open[key] = storage.read_dates(self.spark, list(entry["folders"].values()), schema)
+        return self._open[key]
+
     def read(self, name: str) -> DataFrame | None:
-        path = self.snapshot()[1].get(name)
-        return storage.read_version(self.spark, path) if path else None
+        """A table as last committed."""
+        entry = self._entry(name, committed=True)
+        return self._frame(entry) if entry else None
 
     def read_latest(self, name: str) -> DataFrame | None:
         """A table as written by the current job, before or after its commit."""
-        path = self._pending.get(name) or self.snapshot()[1].get(name)
-        return storage.read_version(self.spark, path) if path else None
+        entry = self._entry(name)
+        return self._frame(entry) if entry else None
+
+    def rows_of_dates(self, name: str, dates: list[str]) -> DataFrame:
+        """Rows of a dated table in the folders of some dates."""
+        entry = self._entry(name)
+        return self._frame({**entry, "folders": {d: f for d, f in entry["folders"].items() if d in set(dates)}})
 
     def is_loaded(self) -> bool:
         tables = self.snapshot()[1]
         return all(t in tables for t in CORE_TABLES)
 
-    def publish_table(self, name: str, df: DataFrame, version: int | None = None,
-                 partition_by: list[str] | None = None) -> str:
-        path = storage.publish(df, self.table_dir(name), version, partition_by=partition_by)
-        self._pending[name] = path
-        return path
+    def publish_table(self, name: str, df: DataFrame) -> None:
+        """Write a whole table; it counts from the next commit."""
+        self._pending[name] = storage.publish(df, self.table_dir(name))
+        self._made.append(self._pending[name])
+
+    def publish_dates(self, name: str, df: DataFrame, replaced: list[str] | None = None) -> None:
+        """Write a dated table, or only its ``replaced`` dates; they count from the next commit."""
+        folders = storage.publish_dates(df, self.table_dir(name), BY_DATE)
+        self._made += folders.values()
+        if replaced is not None:
+            kept = self._entry(name)["folders"]
+            folders = {**{d: f for d, f in kept.items() if d not in set(replaced)}, **folders}
+        self._pending[name] = {"schema": df.schema.json(), "folders": folders}
 
     def _stored(self, name: str, columns: list[str]) -> DataFrame:
         df = self.read(name)
@@ -127,13 +216,14 @@ class Warehouse:
 
     def sales_rows(self) -> DataFrame:
         """Ticket fact with its precedence columns."""
-        return self._stored(SALES_FACT, SALES_FACT_COLUMNS + PRECEDENCE_COLUMNS)
+        return self._stored(SALES_FACT, STORED_TICKET)
 
     def sales_fact(self) -> DataFrame:
         return self._stored(SALES_FACT, SALES_FACT_COLUMNS)
 
     def line_rows(self) -> DataFrame:
-        return self._stored(LINE_FACT, LINE_FACT_COLUMNS + PRECEDENCE_COLUMNS)
+        """Line fact with what it knows of tickets and its precedence columns."""
+        return self._stored(LINE_FACT, STORED_LINE)
 
     def line_fact(self) -> DataFrame:
         return self._stored(LINE_FACT, LINE_FACT_COLUMNS)
@@ -157,106 +247,95 @@ class Warehouse:
         return self._stored(QUARANTINE, REJECT_COLUMNS)
 
     # -- loading ------------------------------------------------------------
-    def load_tickets(self, raw_tickets: DataFrame, directory: DataFrame) -> None:
-        """Full load of sales exports: quarantine, ticket fact and its dimensions.
-
-        Raw rows are parsed once; loadable rows and rejects are split from the
-        same typed values.
-        """
-        values = cleaning.split_tickets(raw_tickets).persist(StorageLevel.MEMORY_AND_DISK)
-        rows = None
-        try:
-            self.publish_quarantine(cleaning.rejects_of(values))
-            current = star.current_tickets(cleaning.loadable_of(values))
-            rows = star.sales_rows(current, directory).persist(StorageLevel.MEMORY_AND_DISK)
-            self.publish_sales(rows)
-            self.publish_ticket_dims(rows)
-        finally:
-            values.unpersist()
-            if rows is not None:
-                rows.unpersist()
-
-    def load_lines(self, raw_lines: DataFrame) -> None:
-        """Full load of line-item exports: line fact and product dimension."""
-        cleaned = cleaning.clean_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.publish_lines(star.current_lines(cleaned))
-            self.publish_products(star.product_versions(cleaned))
-        finally:
-            cleaned.unpersist()
-
     def load(self, raw_tickets: DataFrame, raw_lines: DataFrame, directory: DataFrame) -> "Warehouse":
         """Full load of both exports, published as one snapshot."""
-        self.load_tickets(raw_tickets, directory)
-        self.load_lines(raw_lines)
+        self.publish_quarantine(cleaning.reject_tickets(raw_tickets))
+        tickets = star.sales_rows(star.current_tickets(cleaning.clean_tickets(raw_tickets)), directory).persist()
+        try:
+            self.load_rows(tickets, star.current_lines(cleaning.clean_lines(raw_lines)), star.product_versions(cleaning.clean_lines(raw_lines)))
+        finally:
+            tickets.unpersist()
         self.commit()
         return self
 
-    def publish_quarantine(self, rejects: DataFrame, version: int | None = None) -> str:
-        return self.publish_table(QUARANTINE, rejects.select(*REJECT_COLUMNS), version)
-
-    def publish_sales(self, rows: DataFrame, version: int | None = None) -> str:
-        return self.publish_table(
-            SALES_FACT, rows.select(*SALES_FACT_COLUMNS, *PRECEDENCE_COLUMNS), version, partition_by=["sale_date"]
-        )
-
-    def publish_lines(self, rows: DataFrame, version: int | None = None) -> str:
-        return self.publish_table(LINE_FACT, rows.select(*LINE_FACT_COLUMNS, *PRECEDENCE_COLUMNS), version)
-
-    def publish_products(self, rows: DataFrame, version: int | None = None) -> str:
-        return self.publish_table(DIM_PRODUCT, rows.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE), version)
-
-    def publish_ticket_dims(self, rows: DataFrame, version: int | None = None) -> None:
-        """Dimensions from ticket fact rows that still carry the cleaned staff_id."""
-        self.publish_table(DIM_LOCATION, star.dim_location(rows), version)
-        self.publish_table(DIM_CALENDAR, star.dim_calendar(rows), version)
-        self.publish_table(DIM_STAFF, star.dim_staff(rows), version)
-
-    # -- keyed upserts --------------------------------------------------------
-    def merge_sales(self, batch_rows: DataFrame, source: "Warehouse | None" = None,
-                    version: int | None = None, newer_only: bool = False) -> None:
-        """Whole-row replacement of the ticket fact by sale_id, plus new dimension rows.
+    def load_rows(self, tickets: DataFrame, lines: DataFrame, products: DataFrame) -> None:
+        """Write both facts and all dimensions from derived rows, one per key, replacing what was there."""
+        self.publish_dates(SALES_FACT, tickets.select(*STORED_TICKET))
+        stored = self.read_latest(SALES_FACT)
+        self.publish_dates(LINE_FACT, star.with_ticket_columns(lines, stored).select(*STORED_LINE))
+        self.publish_table(DIM_LOCATION, star.dim_location(stored))
+        self.publish_table(DIM_CALENDAR, star.dim_calendar(stored))
+        self.publish_table(DIM_STAFF, star.dim_staff(tickets))
+        self.publish_products(products)
+
+    def publish_quarantine(self, rejects: DataFrame) -> None:
+        self.publish_table(QUARANTINE, rejects.select(*REJECT_COLUMNS))
+
+    def publish_products(self, rows: DataFrame) -> None:
+        self.publish_table(DIM_PRODUCT, rows.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE))
+
+    def branch_of(self, source: "Warehouse") -> "Warehouse":
+        """Start from another warehouse's tables without copying them; merges write here."""
+        self._pending = {name: entry for name, entry in source.snapshot()[1].items() if name != STREAMS}
+        return self
 
-        ``batch_rows`` are derived fact rows (``star.sales_rows``) holding one
-        row per sale. With ``newer_only`` a stored row survives when its
-        precedence is greater than the batch row's (out-of-order arrival);
-        otherwise the batch always wins. Base rows are matched on sale_id
-        across all dates, so a sale whose date changed moves partition.
+    # -- keyed merges -------------------------------------------------------
+    def merge(self, tickets: DataFrame, lines: DataFrame, products: DataFrame, newer_only: bool = True,
+              watch: Callable[[Changes], None] | None = None) -> None:
+        """Replace tickets and lines by key, rewriting only the dates that change.
+
+        ``tickets`` are derived fact rows (``star.sales_rows``) and ``lines``
+        current line rows, one per key. With ``newer_only`` a stored row stays
+        when its precedence is greater, so rows may arrive in any order;
+        otherwise the incoming row always wins. A ticket may move to another
+        date or store; its lines go along, also those that arrived before it.
+        ``watch`` is called with what changed before the merge ends.
         """
-        src = source or self
-        base = src.sales_rows()
-        batch = batch_rows.select(*SALES_FACT_COLUMNS, *PRECEDENCE_COLUMNS)
-        if newer_only:
-            merged = keyed_latest(base.unionByName(batch), "sale_id")
-        else:
-            merged = base.join(batch.select("sale_id"), "sale_id", "left_anti").unionByName(batch)
-        self.publish_sales(merged, version)
-        self.publish_table(DIM_LOCATION, renewed_locations(src.dim_location(), batch_rows), version)
-        self.publish_table(DIM_CALENDAR, src.dim_calendar().unionByName(star.dim_calendar(batch_rows)).distinct(), version)
-        self.publish_table(DIM_STAFF, src.dim_staff().unionByName(star.dim_staff(batch_rows)).distinct(), version)
-
-    def merge_lines(self, batch_rows: DataFrame, batch_products: DataFrame, source: "Warehouse | None" = None,
-                    version: int | None = None, newer_only: bool = False) -> None:
-        """Whole-row replacement of the line fact by line_item_id; newest product names win."""
-        src = source or self
-        base = src.line_rows()
-        batch = batch_rows.select(*LINE_FACT_COLUMNS, *PRECEDENCE_COLUMNS)
-        if newer_only:
-            merged = keyed_latest(base.unionByName(batch), "line_item_id")
-        else:
-            merged = base.join(batch.select("line_item_id"), "line_item_id", "left_anti").unionByName(batch)
-        self.publish_lines(merged, version)
-        products = src.product_rows().unionByName(batch_products.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE))
-        self.publish_products(
-            latest_per_key(products, ["product_key"], ["_file_time", "_source_file", "product_name", "category"]),
-            version,
+        tickets, lines = tickets.persist(), lines.persist()
+        held = [tickets, lines]
+        try:
+            new_tickets = _winners(tickets, self.read_latest(SALES_FACT), "sale_id", newer_only).persist()
+            new_lines = _winners(lines, self.read_latest(LINE_FACT), "line_item_id", newer_only).persist()
+            held += [new_tickets, new_lines]
+            ticket_dates = _dates(new_tickets.where("_known").select("_stored_date"), new_tickets.select(BY_DATE))
+            before = self.rows_of_dates(SALES_FACT, ticket_dates)
+            replaced = before.join(new_tickets.select("sale_id"), "sale_id", "left_semi").select(*STORED_TICKET)
+            if ticket_dates:
+                staying = before.join(new_tickets.select("sale_id"), "sale_id", "left_anti")
+                self.publish_dates(SALES_FACT, staying.select(*STORED_TICKET).unionByName(new_tickets.select(*STORED_TICKET)), ticket_dates)
+                self._add_dimension_rows(new_tickets)
+            line_dates = self._merge_lines(new_tickets, new_lines)
+            if not lines.isEmpty():
+                known = self.read_latest(DIM_PRODUCT).unionByName(products.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE))
+                self.publish_products(latest_per_key(known, ["product_key"], [*PRODUCT_PRECEDENCE, "product_name", "category"]))
+            live_tables.refresh(self, sorted({*ticket_dates, *line_dates}))
+            if watch is not None:
+                watch(Changes(replaced, new_tickets, self.rows_of_dates(SALES_FACT, ticket_dates)))
+        finally:
+            for df in held:
+                df.unpersist()
+
+    def _merge_lines(self, new_tickets: DataFrame, new_lines: DataFrame) -> list[str]:
+        """Rewrite the dates of new lines, of lines they replace and of lines whose ticket changed."""
+        tickets, stored = self.read_latest(SALES_FACT), self.read_latest(LINE_FACT)
+        place = lambda df: df.select("sale_id", F.col(BY_DATE).alias("_date"))
+        moved = stored.select("sale_id", BY_DATE).join(place(new_tickets), "sale_id")
+        homes = new_lines.select("sale_id").distinct().join(place(tickets), "sale_id", "left")
+        dates = _dates(
+            moved.select(BY_DATE), moved.select("_date"), homes.select("_date"), new_lines.where("_known").select("_stored_date"),
         )
-
-    def copy_table(self, name: str, source: "Warehouse") -> None:
-        """Carry a table of another warehouse into this one unchanged."""
-        path = source.snapshot()[1].get(name)
-        if path is not None:
-            self._pending[name] = path
+        if dates:
+            staying = self.rows_of_dates(LINE_FACT, dates).join(new_lines.select("line_item_id"), "line_item_id", "left_anti")
+            bare = [*LINE_FACT_COLUMNS, *PRECEDENCE_COLUMNS]
+            rows = staying.select(*bare).unionByName(new_lines.select(*bare))
+            self.publish_dates(LINE_FACT, star.with_ticket_columns(rows, self.rows_of_dates(SALES_FACT, dates)).select(*STORED_LINE), dates)
+        return dates
+
+    def _add_dimension_rows(self, tickets: DataFrame) -> None:
+        stored = lambda name: self.read_latest(name)
+        self.publish_table(DIM_LOCATION, renewed_locations(stored(DIM_LOCATION), tickets))
+        self.publish_table(DIM_CALENDAR, stored(DIM_CALENDAR).unionByName(star.dim_calendar(tickets)).distinct())
+        self.publish_table(DIM_STAFF, stored(DIM_STAFF).unionByName(star.dim_staff(tickets)).distinct())
 
     # -- views --------------------------------------------------------------
     def sales_view(self, register: bool = True) -> DataFrame:
@@ -276,23 +355,45 @@ class Warehouse:
 
     def items_view(self, register: bool = True) -> DataFrame:
         """Every line with its ticket's store, local time and flags."""
-        view = lines_with_tickets(self.line_fact(), self.staff_free_view(register=False))
+        view = star.items_view(self.line_rows())
         if register:
             view.createOrReplaceTempView(ITEMS_VIEW_NAME)
         return view
 
 
+def _folders(table) -> list[str]:
+    if isinstance(table, str):
+        return [table]
+    return list(table.get("folders", {}).values())
+
+
+def _winners(incoming: DataFrame, stored: DataFrame, key: str, newer_only: bool) -> DataFrame:
+    """Incoming rows that replace a stored one or have none, with ``_known`` and the stored row's date.
+
+    Only the key, date and precedence of stored rows are read. Where incoming
+    rows always win, those that carry the stored row's values change nothing.
+    """
+    rank = F.struct(*PRECEDENCE_COLUMNS)
+    versions = stored.select(key, F.lit(True).alias("_known"), F.col(BY_DATE).alias("_stored_date"), rank.alias("_stored"))
+    found = incoming.join(versions.join(incoming.select(key), key, "left_semi"), key, "left")
+    wins = rank > F.col("_stored") if newer_only else F.col("_row_digest") != F.col("_stored._row_digest")
+    return found.where(F.col("_known").isNull() | wins).drop("_stored").withColumn("_known", F.coalesce("_known", F.lit(False)))
+
+
+def _dates(*columns: DataFrame) -> list[str]:
+    """Distinct dates of one-column tables, as their folders name them."""
+    every = columns[0].toDF("date")
+    for more in columns[1:]:
+        every = every.union(more.toDF("date"))
+    return sorted(NO_DATE if r.date is None else r.date.isoformat() for r in every.distinct().collect())
+
+
 def renewed_locations(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """Store dimension with the batch's row for every store it names, such as after a zone change."""
     fresh = star.dim_location(batch_rows)
     return stored.join(fresh.select("location_name"), "location_name", "left_anti").unionByName(fresh)
 
 
-def keyed_latest(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key among stored and incoming rows: greatest precedence wins."""
-    return latest_per_key(rows, [key], PRECEDENCE_COLUMNS).select(*rows.columns)
-
-
 def with_local_parts(fact: DataFrame) -> DataFrame:
     """Calendar parts of each ticket's exact local time; ``date`` is the partition column."""
     return fact.withColumns(

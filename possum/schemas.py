@@ -45,6 +45,9 @@ LINE_RAW_COLUMNS = [
 LINE_TEXT = ["line_item_id", "sale_id", "product_id", "product_name", "category", "promo_name"]
 LINE_FACT_COLUMNS = [c for c in LINE_COLUMNS if c not in ("source_file", "file_time")]
 
+# What a stored line knows of its ticket; ``sale_date`` is the date that both are stored under.
+LINE_TICKET_COLUMNS = ["location_id", "location_name", "order_type", "ts_local", "voided", "refunded", "sale_date"]
+
 DIM_LOCATION_COLUMNS = ["location_id", "location_name", "tz"]
 DIM_CALENDAR_COLUMNS = ["calendar_key", "tz", "ts_local", "date", "hour", "day_of_week", "daypart"]
 DIM_STAFF_COLUMNS = ["staff_id", "staff_key"]

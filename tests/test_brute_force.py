@@ -190,7 +190,7 @@ def test_small_distinct_counts_are_exact(spark):
 
 def test_stream_restart_matches_batch(spark):
     from possum.plans.warehouse import Warehouse
-    from possum.streaming import ingest
+    from possum.streaming import ingest, live
     from tests import rows
 
     base = tempfile.mkdtemp(prefix="possum-stream-")
@@ -201,7 +201,7 @@ def test_stream_restart_matches_batch(spark):
     rows.tickets(spark, day1).write.mode("append").parquet(landing)
     target = Warehouse(spark, os.path.join(base, "wh"))
     handler = ingest.TicketIngest(target, rows.directory(spark))
-    handler.initialise(rows.tickets(spark, day1))
+    handler.initialise()
     ckpt = os.path.join(base, "ckpt")
     ingest.run_available(ingest.landed_stream(spark, landing, 1), handler, ckpt, "restart_a")
     rows.tickets(spark, [late, stale]).write.mode("append").parquet(landing)
@@ -212,7 +212,7 @@ def test_stream_restart_matches_batch(spark):
     )
     a, b = target.sales_fact(), batch.sales_fact()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    hours = {(r["location_name"], r["hour"]): r["tickets"] for r in target.read(ingest.STORE_HOUR.name).collect()}
+    hours = {(r["location_name"], r["hour"]): r["tickets"] for r in live.hourly_activity(target).collect()}
     assert sum(hours.values()) == 3
     day = {(r["location_name"], r["date"]): r["net_sales"] for r in target.read(ingest.STORE_DAY.name).collect()}
     assert float(sum(day.values())) == pytest.approx(99 + 86 - 48)
