@@ -49,8 +49,8 @@ def warehouse(spark: SparkSession, landing_dir: str) -> Warehouse:
     wh = Warehouse(spark, root)
     if not wh.is_loaded():
         wh.load(
-            tables.raw_tickets(spark, landing_dir),
-            tables.raw_lines(spark, landing_dir),
+            tables.spread(tables.raw_tickets(spark, landing_dir)),
+            tables.spread(tables.raw_lines(spark, landing_dir)),
             tables.store_directory(spark, landing_dir),
         )
     _LOADED[key] = wh
@@ -65,7 +65,7 @@ def views(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
 # -- cleaning and loading ------------------------------------------------------
 def ticket_cleaning(spark: SparkSession, landing_dir: str) -> DataFrame:
     prepare(spark)
-    return cleaning.clean_tickets(tables.raw_tickets(spark, landing_dir))
+    return cleaning.clean_tickets(tables.spread(tables.raw_tickets(spark, landing_dir)))
 
 
 def ticket_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -47,17 +47,17 @@ def start(warehouse: Warehouse) -> None:
         warehouse.commit()
 
 
-def refresh(warehouse: Warehouse, dates: list[str]) -> None:
-    """Work out the given dates of the live tables anew, from facts that the current job wrote."""
+def refreshed(warehouse: Warehouse, dates: list[str]) -> dict[str, DataFrame]:
+    """The live tables with the given dates worked out anew, from facts that the current job wrote."""
     from possum.plans.warehouse import LINE_FACT, NO_DATE, SALES_FACT
 
     dates = [date for date in dates if date != NO_DATE]
-    if not dates:
-        return
     changed = F.col("date").isin([dt.date.fromisoformat(date) for date in dates])
+    found = {}
     for name, build in LIVE_TABLES.items():
         stored = warehouse.read_latest(name)
-        if stored is not None:
+        if stored is not None and dates:
             tickets = _tickets(warehouse.rows_of_dates(SALES_FACT, dates))
             items = star.items_view(warehouse.rows_of_dates(LINE_FACT, dates))
-            warehouse.publish_table(name, stored.where(~changed).unionByName(build(tickets, items)))
+            found[name] = stored.where(~changed).unionByName(build(tickets, items))
+    return found

@@ -24,9 +24,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -199,6 +201,13 @@ class Warehouse:
         self._pending[name] = storage.publish(df, self.table_dir(name))
         self._made.append(self._pending[name])
 
+    def publish_tables(self, tables: dict[str, DataFrame]) -> None:
+        """Write several small tables at once; each alone would leave most of a cluster idle."""
+        with ThreadPoolExecutor(len(tables) or 1) as pool:
+            tasks = [pool.submit(inheritable_thread_target(self.spark)(self.publish_table), *item) for item in tables.items()]
+        for task in tasks:
+            task.result()
+
     def publish_dates(self, name: str, df: DataFrame, replaced: list[str] | None = None) -> None:
         """Write a dated table, or only its ``replaced`` dates; they count from the next commit."""
         folders = storage.publish_dates(df, self.table_dir(name), BY_DATE)
@@ -263,17 +272,14 @@ class Warehouse:
         self.publish_dates(SALES_FACT, tickets.select(*STORED_TICKET))
         stored = self.read_latest(SALES_FACT)
         self.publish_dates(LINE_FACT, star.with_ticket_columns(lines, stored).select(*STORED_LINE))
-        self.publish_table(DIM_LOCATION, star.dim_location(stored))
-        self.publish_table(DIM_CALENDAR, star.dim_calendar(stored))
-        self.publish_table(DIM_STAFF, star.dim_staff(tickets))
-        self.publish_products(products)
+        self.publish_tables({
+            DIM_LOCATION: star.dim_location(stored), DIM_CALENDAR: star.dim_calendar(stored), DIM_STAFF: star.dim_staff(tickets),
+            DIM_PRODUCT: products.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE),
+        })
 
     def publish_quarantine(self, rejects: DataFrame) -> None:
         self.publish_table(QUARANTINE, rejects.select(*REJECT_COLUMNS))
 
-    def publish_products(self, rows: DataFrame) -> None:
-        self.publish_table(DIM_PRODUCT, rows.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE))
-
     def branch_of(self, source: "Warehouse") -> "Warehouse":
         """Start from another warehouse's tables without copying them; merges write here."""
         self._pending = {name: entry for name, entry in source.snapshot()[1].items() if name != STREAMS}
@@ -303,12 +309,14 @@ class Warehouse:
             if ticket_dates:
                 staying = before.join(new_tickets.select("sale_id"), "sale_id", "left_anti")
                 self.publish_dates(SALES_FACT, staying.select(*STORED_TICKET).unionByName(new_tickets.select(*STORED_TICKET)), ticket_dates)
-                self._add_dimension_rows(new_tickets)
             line_dates = self._merge_lines(new_tickets, new_lines)
+            small = live_tables.refreshed(self, sorted({*ticket_dates, *line_dates}))
+            if ticket_dates:
+                small |= self._dimensions_with(new_tickets)
             if not lines.isEmpty():
                 known = self.read_latest(DIM_PRODUCT).unionByName(products.select(*DIM_PRODUCT_COLUMNS, *PRODUCT_PRECEDENCE))
-                self.publish_products(latest_per_key(known, ["product_key"], [*PRODUCT_PRECEDENCE, "product_name", "category"]))
-            live_tables.refresh(self, sorted({*ticket_dates, *line_dates}))
+                small[DIM_PRODUCT] = latest_per_key(known, ["product_key"], [*PRODUCT_PRECEDENCE, "product_name", "category"])
+            self.publish_tables(small)
             if watch is not None:
                 watch(Changes(replaced, new_tickets, self.rows_of_dates(SALES_FACT, ticket_dates)))
         finally:
@@ -331,11 +339,13 @@ class Warehouse:
             self.publish_dates(LINE_FACT, star.with_ticket_columns(rows, self.rows_of_dates(SALES_FACT, dates)).select(*STORED_LINE), dates)
         return dates
 
-    def _add_dimension_rows(self, tickets: DataFrame) -> None:
-        stored = lambda name: self.read_latest(name)
-        self.publish_table(DIM_LOCATION, renewed_locations(stored(DIM_LOCATION), tickets))
-        self.publish_table(DIM_CALENDAR, stored(DIM_CALENDAR).unionByName(star.dim_calendar(tickets)).distinct())
-        self.publish_table(DIM_STAFF, stored(DIM_STAFF).unionByName(star.dim_staff(tickets)).distinct())
+    def _dimensions_with(self, tickets: DataFrame) -> dict[str, DataFrame]:
+        """Dimensions with the rows that new tickets add."""
+        return {
+            DIM_LOCATION: renewed_locations(self.read_latest(DIM_LOCATION), tickets),
+            DIM_CALENDAR: self.read_latest(DIM_CALENDAR).unionByName(star.dim_calendar(tickets)).distinct(),
+            DIM_STAFF: self.read_latest(DIM_STAFF).unionByName(star.dim_staff(tickets)).distinct(),
+        }
 
     # -- views --------------------------------------------------------------
     def sales_view(self, register: bool = True) -> DataFrame:

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Facts have a folder per sale date; a Spark job to list a few years of them costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 

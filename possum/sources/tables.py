@@ -27,6 +27,16 @@ def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(directory, name))
 
 
+def spread(df: DataFrame, most: int = 32) -> DataFrame:
+    """Deal rows to more tasks where a small input would keep only a few cores busy.
+
+    Cleaning and parsing are CPU work, and one task has to read a whole Parquet
+    row group. Large inputs have row groups enough and pass without a shuffle.
+    """
+    tasks = min(most, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df
+
+
 def raw_tickets(spark: SparkSession, directory: str) -> DataFrame:
     """Ticket rows as landed: every export column is text."""
     return read_table(spark, directory, TICKETS)
@@ -39,7 +49,7 @@ def raw_lines(spark: SparkSession, directory: str) -> DataFrame:
 
 def export_documents(spark: SparkSession, directory: str) -> DataFrame:
     """Whole export documents awaiting load, one per row."""
-    return read_table(spark, directory, DOCUMENTS)
+    return spread(read_table(spark, directory, DOCUMENTS))
 
 
 def store_directory(spark: SparkSession, directory: str) -> DataFrame:
