@@ -27,6 +27,9 @@ from possum.llm.words import PUNCTUATION, WORD_BASE, RunHash, slices, words_of
 MATCHES = "array<struct<item_id: string, similarity: double, first_word: int, n_words: int>>"
 # Benchmark text held by a task at a time; larger benchmarks are matched part by part.
 PART_BYTES = 16 << 20
+# Windows are fingerprinted over stretches of this many words, and compared with so many items at a time.
+STRETCH = 1 << 15
+COMPARED_AT_ONCE = 1 << 22
 
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
@@ -55,7 +58,11 @@ class ItemIndex:
         self.filter = np.zeros(1 << 20, bool)
         self.filter[self.known >> np.uint64(44)] = True
         self.radius, self.prints = radius, np.array(prints, np.uint8).reshape(-1, 8)
-        self.near = self._near_bytes(self.prints, radius // 8)
+        # Items only meet windows of their own length, so each length has tables of its own.
+        self.shelves = []
+        for size in np.unique(self.sizes).tolist():
+            own = np.flatnonzero(self.sizes == size)
+            self.shelves.append((size, own, self._near_bytes(self.prints[own], radius // 8)))
 
     def shingles(self, words: np.ndarray) -> np.ndarray:
         at = np.arange(max(0, len(words) - self.shingle + 1))
@@ -78,34 +85,42 @@ class ItemIndex:
         """The best window of each item that a text's shingles match."""
         best: dict[int, dict] = {}
         sums = np.concatenate([[0], np.cumsum(known)])
-        ones = None
-        for size in np.unique(self.sizes).tolist():
+        for size, own, near in self.shelves:
             # Two equally large sets of similarity s share 2s / (1 + s) of their members.
             least = ceil(size * 2 * self.similarity / (1 + self.similarity) - 1e-9)
             if len(hashes) < size or sums[-1] < least:
                 continue
             start = np.flatnonzero(sums[size:] - sums[:-size] >= least)
-            if not len(start):
-                continue
-            if ones is None:
-                ones = np.zeros((len(hashes) + 1, 64), np.int32)
-                np.cumsum(_bits(hashes), axis=0, out=ones[1:])
-            prints = _pack((ones[start + size] - ones[start]) * 2 > size)
-            near = np.bitwise_or.reduce(self.near[np.arange(8), prints], axis=1)
-            items = np.unpackbits(near, axis=1, count=len(self.ids)).astype(bool) & (self.sizes == size)
-            window, item = np.nonzero(items)
-            within = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1) <= self.radius
-            for window, item in zip(window[within].tolist(), item[within].tolist()):
-                at = int(start[window])
-                have, want = Counter(hashes[at:at + size].tolist()), self.counts[item]
-                shared = sum((have & want).values())
-                score = shared / (2 * size - shared)
-                if score >= self.similarity and score > best.get(item, {"similarity": 0})["similarity"]:
-                    best[item] = {
-                        "item_id": self.ids[item], "similarity": score, "first_word": at, "n_words": size + self.shingle - 1,
-                    }
+            for part in np.split(start, np.flatnonzero(np.diff(start // STRETCH)) + 1) if len(start) else []:
+                prints = self._window_prints(hashes, part, size)
+                step = max(1, COMPARED_AT_ONCE // len(own))
+                for at in range(0, len(part), step):
+                    self._verify(hashes, size, part[at:at + step], prints[at:at + step], own, near, best)
         return [best[item] for item in sorted(best)]
 
+    @staticmethod
+    def _window_prints(hashes: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
+        """Fingerprints of neighbouring windows, from sums over the stretch that they cover."""
+        low = start[0]
+        ones = np.zeros((start[-1] + size - low + 1, 64), np.int32)
+        np.cumsum(_bits(hashes[low:start[-1] + size]), axis=0, out=ones[1:])
+        return _pack((ones[start - low + size] - ones[start - low]) * 2 > size)
+
+    def _verify(self, hashes: np.ndarray, size: int, start: np.ndarray, prints: np.ndarray, own: np.ndarray, near: np.ndarray, best: dict) -> None:
+        """Look windows up and keep the best similar one of each item; of equally good ones, the first."""
+        found = np.bitwise_or.reduce(near[np.arange(8), prints], axis=1)
+        window, item = np.nonzero(np.unpackbits(found, axis=1, count=len(own)))
+        item = own[item]
+        whole = lambda bytes_: np.ascontiguousarray(bytes_).view(np.uint64).ravel()
+        within = np.bitwise_count(whole(prints)[window] ^ whole(self.prints)[item]) <= self.radius
+        for window, item in zip(window[within].tolist(), item[within].tolist()):
+            at = int(start[window])
+            have, want = Counter(hashes[at:at + size].tolist()), self.counts[item]
+            shared = sum((have & want).values())
+            score = shared / (2 * size - shared)
+            if score >= self.similarity and score > best.get(item, {"similarity": 0})["similarity"]:
+                best[item] = {"item_id": self.ids[item], "similarity": score, "first_word": at, "n_words": size + self.shingle - 1}
+
 
 def _matcher(index):
     @F.arrow_udf(MATCHES)

@@ -97,11 +97,21 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, str, int]]:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted((start, end) for start, _, end in found)
+    known: list[tuple[int, int]] = []  # stretches that known forms cover, in order and apart
+    for start, end in sorted((start, end) for start, _, end in found):
+        if known and start < known[-1][1]:
+            start, end = known[-1][0], max(end, known.pop()[1])
+        known.append((start, end))
+    passed = 0
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
+        while passed < len(known) and known[passed][1] <= start:
+            passed += 1
+        inside = passed
+        while inside < len(known) and known[inside][0] < end:
+            inside += 1
         at = start
-        for a, b in [*((a, b) for a, b in known if a < end and start < b), (end, end)]:
+        for a, b in [*known[passed:inside], (end, end)]:
             if at > start and text[at:at + 1] in ("/", "="):
                 at += 1
             found += [(first, 3, last) for first, last in _random_parts(text, at, a, allowed)]

@@ -24,8 +24,8 @@ class Rule(NamedTuple):
     address's path starts with the rule's. A pattern starts with ``*`` and is
     searched in host and path, with a dot before the host and a slash after the
     path; each further ``*`` stands for any characters. A host pattern starts
-    with ``://*`` and is searched in the host alone, with a dot at either end
-    and hyphens read as dots, so ``://*.ads.`` finds the word in ``my-ads.com``.
+    with ``://*`` and is searched in the host without its top-level domain, with a
+    dot at either end and hyphens read as dots, so ``://*.ads.`` finds the word in ``my-ads.com``.
     """
 
     text: str
@@ -37,11 +37,13 @@ PLACES = (
     "*/login/", "*/login.", "*/signin/", "*/signin.", "*/cart/", "*/cart.", "*/checkout/", "*/checkout.",
     "*/ads/", "*/tracking/", "*/cgi-bin/", "*/wp-admin/", "*.doubleclick.", "*/search/*/page/",
 )
-# Host names of gambling, pill, adult, advert and spam sites: these letters anywhere, or these whole words.
+# Host names of gambling, pill, adult, advert and spam sites: these letters anywhere, or these whole words,
+# some only in pairs, since each alone also names schools, clinics and news. The top-level domain is no word.
 HOST_PARTS = ("casino", "gambling", "poker", "viagra", "porn", "adserver")
 HOST_WORDS = (
-    "bet", "bets", "betting", "slots", "roulette", "jackpot", "pill", "pills", "cialis", "adult", "sex", "xxx", "escorts",
-    "ad", "ads", "advert", "adverts", "tracker", "tracking", "spam",
+    "bet", "bets", "betting", "slots", "roulette", "jackpot", "pill", "pills", "cialis", "xxx", "escorts",
+    "adult.x", "adult.video", "adult.videos", "adult.cams", "sex.video", "sex.videos", "sex.cams", "sex.shop",
+    "ads", "adverts", "tracker", "spam",
 )
 PATTERNS = tuple(Rule(p, "block") for p in (*PLACES, *(f"://*{p}" for p in HOST_PARTS), *(f"://*.{w}." for w in HOST_WORDS)))
 
@@ -113,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], patterns: tuple[Rule, ...] =
     candidates = F.flatten(F.transform(known, fetch)) if shelves else nothing
     address = F.concat(F.col("host"), F.lit("\n"), F.col("path"))
     joined = F.concat(F.lit("."), F.col("host"), F.col("path"), F.lit("/"))
-    words = F.concat(F.lit("."), F.translate("host", "-", "."), F.lit("."))
+    words = F.concat(F.lit("."), F.translate(F.regexp_replace("host", r"\.?[^.]*$", ""), "-", "."), F.lit("."))
     searched = lambda r: F.when(r["part"] == "site", address).when(r["part"] == "host", words).otherwise(joined)
     fitting = F.filter(candidates, lambda r: F.regexp_like(searched(r), r["regex"]))
     judged = judged.withColumn("rule", fitting)

@@ -45,6 +45,8 @@ def test_equals_a_plain_window_search(spark, monkeypatch):
     assert sum(map(bool, want.values())) > 30
     for size in (decontamination.PART_BYTES, 2000):
         monkeypatch.setattr(decontamination, "PART_BYTES", size)
+        monkeypatch.setattr(decontamination, "STRETCH", size % 50 + 3)
+        monkeypatch.setattr(decontamination, "COMPARED_AT_ONCE", size % 50 + 3)
         got = with_benchmark_matches(docs, bench).collect()
         assert {r.doc_id: {m.item_id for m in r.matches} for r in got} == want
     clean = without_benchmark_items(docs, bench)

@@ -53,6 +53,7 @@ def test_patterns_catch_plain_forms_and_host_words(spark):
         "http://free-bets.org/1", "http://www.cheap-pills.org/", "http://ads-track.org/1", "http://spam-farm.org/1", "http://blog.adult-x.org/1",
     ]
     kept = ["http://a.org/logins", "http://a.org/en/casino-history", "http://roads.org/ads-of-1900", "http://oil-spills.org/1", "http://alphabets.org/1", "http://essex.org/1", "", None]
+    kept += ["http://www.govern.ad/", "http://visitandorra.ad/", "http://adult-education.org/", "http://www.sex-education.org.uk/", "http://tracking-storms.org/"]
     df = spark.createDataFrame([(u,) for u in blocked + kept], "url string")
     got = [r.verdict for r in judge_urls(df, []).collect()]
     assert got == ["block"] * len(blocked) + ["allow"] * len(kept)
