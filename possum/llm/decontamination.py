@@ -68,6 +68,10 @@ class ItemIndex:
         at = np.arange(max(0, len(words) - self.shingle + 1))
         return RunHash(words, WORD_BASE).runs(at, at + self.shingle)
 
+    def least(self, size: int) -> int:
+        """Shingles that two windows share at least: of equally large sets of similarity s, 2s / (1 + s) of their members."""
+        return ceil(size * 2 * self.similarity / (1 + self.similarity) - 1e-9)
+
     @staticmethod
     def _near_bytes(prints: np.ndarray, flips: int) -> np.ndarray:
         """near[byte number, byte value]: bit set of the items whose byte differs in at most ``flips`` bits."""
@@ -86,8 +90,7 @@ class ItemIndex:
         best: dict[int, dict] = {}
         sums = np.concatenate([[0], np.cumsum(known)])
         for size, own, near in self.shelves:
-            # Two equally large sets of similarity s share 2s / (1 + s) of their members.
-            least = ceil(size * 2 * self.similarity / (1 + self.similarity) - 1e-9)
+            least = self.least(size)
             if len(hashes) < size or sums[-1] < least:
                 continue
             start = np.flatnonzero(sums[size:] - sums[:-size] >= least)
@@ -114,8 +117,11 @@ class ItemIndex:
         whole = lambda bytes_: np.ascontiguousarray(bytes_).view(np.uint64).ravel()
         within = np.bitwise_count(whole(prints)[window] ^ whole(self.prints)[item]) <= self.radius
         for window, item in zip(window[within].tolist(), item[within].tolist()):
-            at = int(start[window])
-            have, want = Counter(hashes[at:at + size].tolist()), self.counts[item]
+            at, want = int(start[window]), self.counts[item]
+            # A similar window lacks few of the item's shingles, so its first ones can't all be foreign.
+            if not any(map(want.__contains__, hashes[at:at + size - self.least(size) + 1].tolist())):
+                continue
+            have = Counter(hashes[at:at + size].tolist())
             shared = sum((have & want).values())
             score = shared / (2 * size - shared)
             if score >= self.similarity and score > best.get(item, {"similarity": 0})["similarity"]:
