@@ -167,3 +167,15 @@ def prior_week_sales(sales: DataFrame, filtered: DataFrame,
         seen = filtered.select(F.col(name).alias("_seen")).distinct()
         out = out.join(seen, out[name].eqNullSafe(seen["_seen"]), "left_semi")
     return out
+
+
+def two_weeks(sales: DataFrame, state: FilterState, date_range: tuple[dt.date, dt.date]) -> tuple[DataFrame, Column, Column]:
+    """Tickets of the window and of the one a week earlier in one table, with a condition for each.
+
+    For states without a category list. The earlier tickets are filtered by date alone.
+    """
+    start, end = date_range
+    week = dt.timedelta(days=PRIOR_WEEK_DAYS)
+    now, chosen = F.col("date").between(F.lit(start), F.lit(end)), attribute_predicate(state)
+    both = sales.where(F.col("date").between(F.lit(start - week), F.lit(end)))
+    return both, now if chosen is None else now & chosen, F.col("date").between(F.lit(start - week), F.lit(end - week))

@@ -8,7 +8,7 @@ aggregation and no joins between one-row results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY_SUM = "decimal(28,4)"
@@ -42,25 +42,53 @@ def kpi_summary(sales: DataFrame, lines: DataFrame, prior: DataFrame) -> DataFra
     fallback, the discount rate and both exception rates.
     """
     src = F.col(_SRC)
-    is_s = src == "S"
-    live = is_s & ~F.col("voided")
-    promo = is_s & (F.col("discount_rate") > 0)
-    no_promo = is_s & (F.col("discount_rate") == 0)
-    agg = _stack(sales, lines, prior).agg(
-        F.coalesce(F.sum(F.when(live, F.col("total"))), _zero_money()).alias("net_sales"),
-        F.count(F.when(is_s, F.col("sale_id"))).alias("tickets"),
-        F.coalesce(F.sum(F.when(src == "L", F.col("quantity"))), F.lit(0)).cast("long").alias("_line_items"),
-        F.coalesce(F.sum(F.when(live, F.col("number_of_items"))), F.lit(0)).cast("long").alias("_ticket_items"),
-        F.sum(F.when(is_s, F.col("discount_amount"))).alias("_discount"),
-        F.sum(F.when(is_s, F.col("subtotal"))).alias("_subtotal"),
-        F.sum(F.when(promo & ~F.col("voided"), F.col("total"))).alias("_promo_net"),
-        F.count(F.when(promo, F.col("sale_id"))).alias("_promo_tickets"),
-        F.sum(F.when(no_promo & ~F.col("voided"), F.col("total"))).alias("_no_promo_net"),
-        F.count(F.when(no_promo, F.col("sale_id"))).alias("_no_promo_tickets"),
-        F.coalesce(F.sum(F.when((src == "P") & ~F.col("voided"), F.col("total"))), _zero_money()).alias("net_prev"),
-        F.count_if(is_s & F.col("voided")).alias("_voids"),
-        F.count_if(is_s & F.col("refunded")).alias("_refunds"),
-    )
+    measures = {**_measures(src == "S", src == "P"), "_line_items": F.sum(F.when(src == "L", F.col("quantity")))}
+    return _card(_stack(sales, lines, prior).agg(*[m.alias(n) for n, m in measures.items()]))
+
+
+def window_kpis(sales: DataFrame, lines: DataFrame, now: Column, before: Column) -> DataFrame:
+    """:func:`kpi_summary` from one scan of the tickets.
+
+    ``now`` and ``before`` tell the window's tickets and last week's. Both are
+    summed per store, order type and daypart; last week counts where each of
+    the three also occurs now, which the small table of sums can tell.
+    """
+    now, before = F.coalesce(now, F.lit(False)), F.coalesce(before, F.lit(False))
+    parts = ("location_name", "order_type", "daypart")
+    measures = _measures(F.col("_now"), F.col("_before"))
+    sums = sales.withColumns({"_now": now, "_before": before}).where("_now or _before").groupBy(*parts).agg(*[m.alias(n) for n, m in measures.items()])
+    seen = [F.max("tickets").over(Window.partitionBy(part)) > 0 for part in parts]
+    sums = sums.withColumn("net_prev", F.when(seen[0] & seen[1] & seen[2], F.col("net_prev"))).select(*measures)
+    both = sums.unionByName(lines.agg(F.sum("quantity").alias("_line_items")), allowMissingColumns=True)
+    return _card(both.agg(*[F.sum(c).alias(c) for c in both.columns]))
+
+
+def _measures(now: Column, before: Column) -> dict[str, Column]:
+    """Sums over tickets that the card is made of."""
+    live = now & ~F.col("voided")
+    promo, no_promo = now & (F.col("discount_rate") > 0), now & (F.col("discount_rate") == 0)
+    total = lambda condition: F.sum(F.when(condition, F.col("total")))
+    return {
+        "net_sales": total(live),
+        "tickets": F.count(F.when(now, F.col("sale_id"))),
+        "_ticket_items": F.sum(F.when(live, F.col("number_of_items"))),
+        "_discount": F.sum(F.when(now, F.col("discount_amount"))),
+        "_subtotal": F.sum(F.when(now, F.col("subtotal"))),
+        "_promo_net": total(promo & ~F.col("voided")),
+        "_promo_tickets": F.count(F.when(promo, F.col("sale_id"))),
+        "_no_promo_net": total(no_promo & ~F.col("voided")),
+        "_no_promo_tickets": F.count(F.when(no_promo, F.col("sale_id"))),
+        "net_prev": total(before & ~F.col("voided")),
+        "_voids": F.count_if(now & F.col("voided")),
+        "_refunds": F.count_if(now & F.col("refunded")),
+    }
+
+
+def _card(sums: DataFrame) -> DataFrame:
+    """The card from the sums over all tickets and lines; no row without tickets."""
+    known = {c: F.coalesce(F.col(c).cast(MONEY_SUM), _zero_money()) for c in ("net_sales", "net_prev")}
+    known |= {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("_line_items", "_ticket_items")}
+    agg = sums.withColumns(known)
     items = F.when(F.col("_line_items") == 0, F.col("_ticket_items")).otherwise(F.col("_line_items"))
     prev = F.col("net_prev").cast("double")
     return agg.where(F.col("tickets") > 0).select(

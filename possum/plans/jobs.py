@@ -133,7 +133,10 @@ class ReportWindow:
         return filters.prior_week_sales(self.sales, self.filtered, self.range)
 
     def kpis(self) -> DataFrame:
-        return kpis.kpi_summary(self.filtered, self.lines, self.prior())
+        if self.range is None or self.state.categories:
+            return kpis.kpi_summary(self.filtered, self.lines, self.prior())
+        both, now, before = filters.two_weeks(self.sales, self.state, self.range)
+        return kpis.window_kpis(both, self.lines, now, before)
 
     def movers(self) -> DataFrame:
         return reports.product_movers(self.non_void())

@@ -39,3 +39,9 @@ def test_scans_read_only_needed_columns(spark, sf):
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scans
     assert all("subtotal" not in line for line in scans if "sale_id" in line and "order_type" in line)
+
+
+def test_kpi_card_scans_tickets_once(spark, sf):
+    plan = _plan(jobs.kpi_summary(spark, sf))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "discount_rate" in line.split("Batched")[0]]
+    assert len(scans) == 1 and "number_of_items" in scans[0]
