@@ -214,5 +214,5 @@ def test_stream_restart_matches_batch(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     hours = {(r["location_name"], r["hour"]): r["tickets"] for r in live.hourly_activity(target).collect()}
     assert sum(hours.values()) == 3
-    day = {(r["location_name"], r["date"]): r["net_sales"] for r in target.read(ingest.STORE_DAY.name).collect()}
+    day = {(r["location_name"], r["date"]): r["net_sales"] for r in live.store_sales(target).collect()}
     assert float(sum(day.values())) == pytest.approx(99 + 86 - 48)
