@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from possum.functions.text import squeeze_blank
+from possum.operators import star
 from possum.operators.kpis import MONEY_SUM
 from possum.operators.reports import net_of
 from possum.operators.reviews import INCIDENT, latest_reviews
@@ -51,6 +52,34 @@ def cashier_shifts(sales: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> Da
     return shifts.drop("_shift").withColumn("tickets_per_hour", F.try_divide(F.col("tickets") * 60.0, length))
 
 
+def hourly_staff_coverage(sales: DataFrame, directory: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> DataFrame:
+    """Cashiers on shift and their tickets for each store and UTC hour that a shift covers.
+
+    A shift covers every hour from its first to its last ticket, quiet ones
+    too. Every ticket of a known cashier belongs to a shift, so tickets are
+    counted from the sales themselves and added to the covered hours. Date and
+    hour are the store's wall time when the UTC hour begins.
+    """
+    whole_hour = lambda key: F.floor(F.col(key) / 60)
+    who = ["location_name", "staff_key"]
+    nothing = F.lit(0).cast("long")
+    covered = cashier_shifts(sales, gap_minutes).select(
+        *who, F.explode(F.sequence(whole_hour("start_key"), whole_hour("end_key"))).alias("hour_key"), nothing.alias("tickets"), nothing.alias("voids")
+    )
+    sold = sales.where(F.col("staff_key") != "unknown").groupBy(*who, whole_hour("calendar_key").alias("hour_key")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if("voided").alias("voids")
+    )
+    hours = (
+        covered.unionByName(sold).groupBy(*who, "hour_key").agg(F.sum("tickets").alias("tickets"), F.sum("voids").alias("voids"))
+        .groupBy("location_name", "hour_key")
+        .agg(F.count(F.lit(1)).alias("cashiers"), F.sum("tickets").alias("tickets"), F.sum("voids").alias("voids"))
+    )
+    return star.with_store_time(hours.withColumn("ts", F.timestamp_seconds(F.col("hour_key") * 3600)), directory).select(
+        "location_name", "hour_key", "date", "hour", "cashiers", "tickets", "voids",
+        (F.col("tickets") / F.col("cashiers")).alias("tickets_per_cashier"),
+    )
+
+
 def promo_effectiveness(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Each promotion's tickets against undiscounted tickets of the same stores.
 

@@ -17,11 +17,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.operators import baskets, cleaning, filters, kpis, learning, managers, options, quality, reports, restatements, sketches, star
+from possum.operators import (
+    backtest, baskets, cleaning, filters, kpis, learning, managers, options, product_keys, quality, repayments, reports,
+    restatements, sketches, star, tax_returns,
+)
 from possum.plans import intake, storage
 from possum.plans.warehouse import Warehouse
 from possum.session import prepare, workspace
-from possum.sources import tables
+from possum.sources import documents, tables
 from possum.streaming.live import store_day_spikes
 
 # Part of every key under which loaded tables are found again; raise it with each change to parsing,
@@ -498,3 +501,40 @@ def spike_threshold_tuning(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def sales_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
     return restatements.sales_restatements(ticket_cleaning(spark, landing_dir), tables.store_directory(spark, landing_dir))
+
+
+def hourly_staff_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return managers.hourly_staff_coverage(warehouse(spark, landing_dir).sales_fact(), tables.store_directory(spark, landing_dir))
+
+
+def incident_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Month-by-month scores of the audited half-year, whose tickets are kept apart from the warehouse."""
+    prepare(spark)
+    raw = tables.read_table(spark, landing_dir, tables.AUDIT_TICKETS)
+    rows = star.sales_rows(star.current_tickets(cleaning.clean_tickets(raw)), tables.store_directory(spark, landing_dir))
+    # Read several times for each month; a few rows per store and day.
+    store_days = reports.store_day_counts(rows.withColumnRenamed("sale_date", "date")).checkpoint()
+    return backtest.incident_backtest(store_days, tables.read_table(spark, landing_dir, tables.AUDIT_VERDICTS))
+
+
+# -- for bookkeeping ----------------------------------------------------------------------
+def double_rung_tickets(spark: SparkSession, landing_dir: str) -> DataFrame:
+    wh = warehouse(spark, landing_dir)
+    return repayments.double_rung_tickets(wh.sales_fact(), wh.line_fact())
+
+
+def refund_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return repayments.refund_reconciliation(warehouse(spark, landing_dir).sales_fact())
+
+
+def monthly_tax_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return tax_returns.monthly_tax_returns(ticket_cleaning(spark, landing_dir), tables.store_directory(spark, landing_dir))
+
+
+def product_key_repair(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Find products held under two keys and store the mapping, for ``product_keys.with_master_keys``."""
+    prepare(spark)
+    documented = documents.raw_line_records(tables.export_documents(spark, landing_dir))
+    mentions = product_keys.product_mentions(tables.raw_lines(spark, landing_dir)).unionByName(product_keys.product_mentions(documented))
+    target = workspace(spark, "product-keys", _documents_key(spark, landing_dir))
+    return storage.read_version(spark, storage.publish(product_keys.product_key_repair(mentions), target))

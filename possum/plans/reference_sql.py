@@ -745,6 +745,86 @@ FROM pairs
 """, store_day=True)
 
 
+DOUBLE_RUNG_TICKETS = _q("""
+, baskets AS (
+  SELECT sale_id, string_agg(product_key || ':' || quantity, ',' ORDER BY product_key) AS basket
+  FROM (SELECT sale_id, product_key, sum(quantity) AS quantity FROM line_fact WHERE sale_id IS NOT NULL GROUP BY 1, 2) GROUP BY 1
+),
+alike AS (
+  SELECT f.*, lag(sale_id) OVER w AS previous_sale_id, calendar_key - lag(calendar_key) OVER w AS minutes_apart, lag(staff_key) OVER w AS previous_staff
+  FROM fact f JOIN baskets USING (sale_id) WHERE NOT voided AND NOT refunded AND location_name IS NOT NULL
+  WINDOW w AS (PARTITION BY location_name, total, basket ORDER BY calendar_key, sale_id)
+)
+SELECT sale_id, previous_sale_id, location_name, sale_date AS date, total, minutes_apart,
+  staff_key = previous_staff AND staff_key <> 'unknown' AS same_cashier
+FROM alike WHERE minutes_apart <= 10
+""")
+
+REFUND_RECONCILIATION = _q("""
+, pairs AS (
+  SELECT o.sale_id, o.location_name, o.sale_date AS date, CASE WHEN o.voided OR o.total < 0 THEN 0 ELSE o.total END AS paid,
+    abs(r.total) AS amount, r.staff_key = o.staff_key AND r.staff_key <> 'unknown' AS own, r.sale_date AS refund_date
+  FROM fact r JOIN fact o ON r.original_sale_id = o.sale_id
+  WHERE r.refunded AND NOT r.voided AND r.sale_id <> o.sale_id
+)
+SELECT sale_id, location_name, date, paid, count(*) AS refunds, sum(amount) AS returned, greatest(sum(amount) - paid, 0) AS excess,
+  count(*) FILTER (own) AS own_refunds, max(refund_date) AS last_refund
+FROM pairs GROUP BY sale_id, location_name, date, paid
+""", lines=False)
+
+# Joins every version to its month's filing day and picks the winner of each (month, sale) anew.
+MONTHLY_TAX_RETURNS = _q("""
+, months AS (SELECT DISTINCT date_trunc('month', date) AS month FROM t_cal),
+picked AS (
+  SELECT m.month, t.*, row_number() OVER (PARTITION BY m.month, t.sale_id ORDER BY t.file_time DESC, t.source_file DESC) AS place
+  FROM months m JOIN t_cal t ON CAST(t.file_time AS DATE) <= CAST(m.month + INTERVAL 1 MONTH AS DATE) + 19
+),
+standing AS (
+  SELECT month, location_name, true AS filed, voided, refunded, subtotal, discount_amount, tax_amount
+  FROM picked WHERE place = 1 AND date_trunc('month', date) = month
+  UNION ALL
+  SELECT date_trunc('month', sale_date), location_name, false, voided, refunded, subtotal, discount_amount, tax_amount FROM fact
+),
+stated AS (
+  SELECT s.*, CASE WHEN voided THEN 0 WHEN refunded THEN -1 ELSE 1 END AS sign,
+    (SELECT min_by(d.state, d.store_code) FROM store_directory d WHERE lower(trim(d.location_name)) = lower(s.location_name)) AS state
+  FROM standing s
+)
+SELECT state, CAST(month AS DATE) AS month,
+  coalesce(sum(sign * (subtotal - discount_amount)) FILTER (filed), 0) AS sales_filed, coalesce(sum(sign * tax_amount) FILTER (filed), 0) AS tax_filed,
+  coalesce(sum(sign * (subtotal - discount_amount)) FILTER (NOT filed), 0) AS sales_now, coalesce(sum(sign * tax_amount) FILTER (NOT filed), 0) AS tax_now,
+  coalesce(sum(sign * tax_amount) FILTER (NOT filed), 0) - coalesce(sum(sign * tax_amount) FILTER (filed), 0) AS tax_due
+FROM stated GROUP BY state, month
+""", lines=False)
+
+HOURLY_STAFF_COVERAGE = _q("""
+, marked AS (
+  SELECT *, CASE WHEN calendar_key - lag(calendar_key) OVER w <= 240 THEN 0 ELSE 1 END AS opens
+  FROM fact WHERE staff_key <> 'unknown'
+  WINDOW w AS (PARTITION BY location_name, staff_key ORDER BY calendar_key, sale_id)
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY location_name, staff_key ORDER BY calendar_key, sale_id) AS shift FROM marked
+),
+shifts AS (
+  SELECT location_name, staff_key, min(calendar_key) // 60 AS first_hour, max(calendar_key) // 60 AS last_hour FROM numbered GROUP BY 1, 2, shift
+),
+covered AS (
+  SELECT location_name, hour_key, count(DISTINCT staff_key) AS cashiers
+  FROM (SELECT location_name, staff_key, unnest(range(first_hour, last_hour + 1)) AS hour_key FROM shifts) GROUP BY 1, 2
+),
+sold AS (
+  SELECT location_name, calendar_key // 60 AS hour_key, any_value(tz) AS tz, count(*) AS tickets, count(*) FILTER (voided) AS voids FROM marked GROUP BY 1, 2
+),
+zoned AS (SELECT location_name, any_value(tz) AS tz FROM fact GROUP BY 1)
+SELECT c.location_name, c.hour_key, CAST(timezone(z.tz, to_timestamp(c.hour_key * 3600)) AS DATE) AS date,
+  CAST(hour(timezone(z.tz, to_timestamp(c.hour_key * 3600))) AS INTEGER) AS hour, c.cashiers,
+  coalesce(s.tickets, 0) AS tickets, coalesce(s.voids, 0) AS voids, coalesce(s.tickets, 0) / c.cashiers AS tickets_per_cashier
+FROM covered c JOIN zoned z ON c.location_name IS NOT DISTINCT FROM z.location_name
+LEFT JOIN sold s ON c.location_name IS NOT DISTINCT FROM s.location_name AND c.hour_key = s.hour_key
+""", lines=False)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statement per query name."""
     return {

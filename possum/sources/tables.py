@@ -17,6 +17,8 @@ DOCUMENTS = "export_files"
 STORES = "store_directory"
 REVIEWS = "exception_reviews"
 MANAGERS = "store_managers"
+AUDIT_TICKETS = "audit_tickets"
+AUDIT_VERDICTS = "audit_verdicts"
 
 
 def table_path(directory: str, name: str) -> str:
