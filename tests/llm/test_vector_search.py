@@ -21,7 +21,7 @@ def plain(rows: list[tuple], k: int) -> list[tuple]:
 
 
 def test_equals_all_inner_products(spark, monkeypatch):
-    for name, size in (("BLOCK_ROWS", 70), ("GROUP_ROWS", 9)):
+    for name, size in (("CELL_ROWS", 40), ("BLOCK_ROWS", 30), ("GROUP_ROWS", 9)):
         monkeypatch.setattr(vector_search, name, size)
     rng = random.Random(8)
     rows = [(i, [rng.gauss(i % 3, 1) for _ in range(6)]) for i in range(300)]
@@ -41,19 +41,35 @@ def test_negative_ids_are_found(spark):
     assert sorted(map(tuple, got.collect())) == plain(rows, 4)
 
 
-def test_trees_cover_their_points_and_prune(monkeypatch):
-    rng = np.random.default_rng(2)
-    points = np.round(np.repeat(rng.normal(size=(20, 8)) * 1000, 50, axis=0) + rng.normal(size=(1000, 8)) * 5)
-    stack = [vector_search.ball_tree(points, 32)]
+def clustered(rng: np.random.Generator) -> np.ndarray:
+    return np.round(np.repeat(rng.normal(size=(20, 8)) * 1000, 50, axis=0) + rng.normal(size=(1000, 8)) * 5)
+
+
+def test_nodes_cover_their_points_and_keep_apart():
+    points = clustered(np.random.default_rng(2))
+    stack, inner = [vector_search.cover_tree(points, 32)], 0
     while stack:
         node = stack.pop()
         assert np.linalg.norm(points[node.rows] - node.centre, axis=1).max() <= node.radius + 1e-9
         if node.children:
+            inner += 1
             assert sorted(np.concatenate([c.rows for c in node.children])) == sorted(node.rows)
+            centres = np.stack([c.centre for c in node.children])
+            apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)[np.triu_indices(len(centres), 1)]
+            assert (centres[0] == node.centre).all() and (apart > node.radius / 2).all()
+            assert max(c.radius for c in node.children) <= node.radius / 2
         stack += node.children
-    ids = np.arange(1000)
+    assert inner > 1
+
+
+def test_far_nodes_are_never_compared(monkeypatch):
+    points, ids = clustered(np.random.default_rng(2)), np.arange(1000)
+    compared = []
+    offer = vector_search._Best.offer
+    monkeypatch.setattr(vector_search._Best, "offer", lambda self, rows, near: (compared.append(len(rows) * len(near)), offer(self, rows, near)))
     scores, found = vector_search.search(points[:40], ids[:40], points, ids[:, None], 3)
     products = points[:40] @ points.T
     products[ids[:40], ids[:40]] = -np.inf
     order = np.lexsort((np.broadcast_to(ids, products.shape), -products), axis=1)[:, :3]
-    assert (found == order).all()
+    assert (found == order).all() and (scores == np.take_along_axis(products, order, axis=1)).all()
+    assert sum(compared) < products.size / 4
