@@ -57,6 +57,7 @@ def test_document_tickets_align_by_name(spark, sf):
         f"SELECT * FROM read_parquet('{sf}/export_files.parquet') WHERE kind = 'sales'"
     ).fetchdf()
     got = jobs.export_file_tickets(spark, sf).select("file_id", "sale_id", "total").collect()
+    assert got
     by_file = defaultdict(Counter)
     for r in got:
         by_file[r["file_id"]][(r["sale_id"], float(r["total"]))] += 1
@@ -117,7 +118,7 @@ def test_heavy_hitters_threshold(spark, sf):
     rows = con.execute(f"SELECT product_id, product_name FROM read_parquet('{sf}/pos_lines.parquet')").fetchall()
     got = {r["product"]: r["lines"] for r in jobs.heavy_hitter_products(spark, sf).collect()}
     n = len(rows)
-    assert all(c > 0.009 * n for c in got.values())
+    assert got and all(c > 0.009 * n for c in got.values())
     assert sum(got.values()) <= n
 
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from possum.operators import cleaning, managers, restatements
+from possum.operators import cleaning, learning, managers, restatements
 from possum.plans import jobs
 from tests import rows
 
@@ -69,3 +69,26 @@ def test_every_store_day_has_a_score(spark, data_root):
     assert scores.where("score is null or score < 0 or score > 1 or flagged is null").count() == 0
     assert scores.count() == jobs.store_day_kpis(spark, folder).where("location_name is not null").count()
     assert jobs.spike_models(spark, folder)[1] == jobs.spike_models(spark, folder)[1]
+
+
+def test_only_the_cashier_unlike_their_peers_is_flagged(spark):
+    # Made-up rates: one cashier of store A voids far more than the others; store B has a single cashier.
+    voids = {("A", "1"): 5, ("A", "2"): 6, ("A", "3"): 60, ("B", "4"): 60, (None, "5"): 0}
+    rates = spark.createDataFrame(
+        [(*who, 300, v, 3, 30, v / 300, 0.01, 0.1) for who, v in voids.items()],
+        "location_name string, staff_key string, tickets long, voids long, refunds long, discounted long, void_rate double, refund_rate double, discount_share double",
+    )
+    got = {r.staff_key: (r.flagged, r.score) for r in learning.staff_anomaly_scores(rates).collect()}
+    assert {k for k, (flagged, _) in got.items() if flagged} == {"3"} and len(got) == 5
+    assert abs(got["4"][1]) < 1e-9
+
+
+def test_segments_hold_alike_products(spark, folder):
+    found = jobs.product_segments(spark, folder).toPandas()
+    sold = jobs.items_enriched_view(spark, folder).where("not voided and sale_id is not null")
+    assert found["product_key"].is_unique and 0 < len(found) <= sold.select("product_key").distinct().count()
+    assert found["segment"].between(0, learning.SEGMENT_COUNT - 1).all() and found["segment"].nunique() > 1
+    measures = found[learning.SEGMENT_FEATURES]
+    scaled = (measures - measures.mean()) / measures.std().replace(0, 1)
+    inside = (scaled - scaled.groupby(found["segment"]).transform("mean")) ** 2
+    assert inside.to_numpy().sum() < 0.9 * (scaled**2).to_numpy().sum()
