@@ -1,4 +1,4 @@
-"""The jobs over whole tables, each against a plain version of what it returns."""
+"""Jobs over whole tables: eight against a plain version of what they return, two learned ones by folds and score range."""
 
 from __future__ import annotations
 
