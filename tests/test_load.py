@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from possum.operators import cleaning
-from possum.plans import intake
+from possum.plans import intake, jobs
 from possum.plans.warehouse import Warehouse
 from tests import rows
 
@@ -163,3 +163,18 @@ def test_odd_tables_keep_a_top_precedence_version(spark, odd_dir):
     assert picked.join(top, picked.columns, "left_anti").count() == 0
     lines = jobs.line_export_load(spark, odd_dir)
     assert lines.groupBy("line_item_id").count().where("count > 1").count() == 0
+
+
+def test_lines_are_loaded_by_the_first_job_that_reads_them(spark, tmp_path):
+    landing = str(tmp_path)
+    rows.tickets(spark, rows.SAMPLE_SALES).write.parquet(f"{landing}/pos_tickets.parquet")
+    rows.lines(spark, rows.SAMPLE_LINES).write.parquet(f"{landing}/pos_lines.parquet")
+    rows.directory(spark).write.parquet(f"{landing}/store_directory.parquet")
+    tickets = sorted(r.sale_id for r in jobs.staff_free_sales_view(spark, landing).collect())
+    loaded = jobs.ticket_warehouse(spark, landing)
+    assert loaded.read("line_fact") is None and not loaded.is_loaded()
+    full = Warehouse(spark, str(tmp_path / "full")).load(
+        rows.tickets(spark, rows.SAMPLE_SALES), rows.lines(spark, rows.SAMPLE_LINES), rows.directory(spark))
+    assert tickets == sorted(r.sale_id for r in full.sales_fact().collect())
+    assert sorted(jobs.items_enriched_view(spark, landing).collect(), key=str) == sorted(full.items_view().collect(), key=str)
+    assert loaded.is_loaded()
