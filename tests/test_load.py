@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from possum.operators import cleaning
+from possum.operators import cleaning, star
 from possum.plans import intake, jobs
 from possum.plans.warehouse import Warehouse
 from tests import rows
@@ -37,6 +37,27 @@ def test_same_time_greater_source_file_wins(spark):
     assert _load(spark, [a, b]).sales_fact().first()["total"] == Decimal("11")
 
 
+def test_staff_dimension_holds_cashiers_of_current_tickets_only(spark):
+    first = dict(sale_id="9", ts="2025-09-01T15:00:00Z", staff_id="e07", source_file="a.csv")
+    corrected = dict(first, staff_id=" e08", source_file="b.csv")
+    found = _load(spark, [first, corrected, dict(first, sale_id="10", staff_id="E08"), dict(first, sale_id="11", staff_id=None)]).dim_staff()
+    assert [r.staff_id for r in found.collect()] == ["E08"]
+
+
+def test_newest_spellings_give_the_products_of_all_lines(spark):
+    line = dict(line_item_id="1", product_id="p1", product_name="flower a", category="Flower", source_file="a.csv")
+    later = dt.datetime(2025, 9, 9)
+    raw = rows.lines(spark, [
+        line, dict(line, product_id="P1 ", source_file="c.csv", product_name="Flower B"), dict(line, source_file="b.csv"),
+        dict(line, product_id=None, file_time=later), dict(line, product_id=None, category=None),
+        dict(line, line_item_id=" ", product_name="No Line", file_time=later),
+    ])
+    newest = star.newest_spellings(raw)
+    assert newest.where("line_item_id = ' '").isEmpty()
+    every, few = (star.product_versions(cleaning.clean_lines(df)) for df in (raw, newest))
+    assert sorted(map(str, every.collect())) == sorted(map(str, few.collect())) and every.count() == 2
+
+
 def test_rejects_have_reasons_and_cover_every_row(spark):
     data = [
         dict(sale_id="1", ts="2025-09-01T15:00:00Z", subtotal="$5", source_file="f"),

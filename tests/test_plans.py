@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from possum.operators import cleaning, star
 from possum.plans import jobs
+from tests import rows
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +47,12 @@ def test_kpi_card_scans_tickets_once(spark, sf):
     plan = _plan(jobs.kpi_summary(spark, sf))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "discount_rate" in line.split("Batched")[0]]
     assert len(scans) == 1 and "number_of_items" in scans[0]
+
+
+@pytest.mark.parametrize("current", [
+    lambda spark: star.current_tickets(cleaning.clean_tickets(rows.tickets(spark, rows.SAMPLE_SALES))),
+    lambda spark: star.current_lines(cleaning.clean_lines(rows.lines(spark, rows.SAMPLE_LINES))),
+])
+def test_exports_are_not_sorted_before_they_are_dealt_out_by_key(spark, current):
+    before_shuffle = _plan(current(spark)).rsplit("Exchange hashpartitioning", 1)[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
