@@ -19,8 +19,12 @@ def conflicting_reexports(tickets: DataFrame) -> DataFrame:
     """Sales exported more than once with different content, and the winning file.
 
     Versions are distinct cleaned rows ignoring source file and landing
-    time (NULL equals NULL). The winner uses the load's precedence.
+    time (NULL equals NULL). The winner uses the load's precedence. Most sales
+    are exported once; counting rows per sale finds the others, and only their
+    rows are compared.
     """
+    repeated = tickets.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    tickets = tickets.join(repeated, "sale_id", "left_semi")
     content = [c for c in TICKET_COLUMNS if c not in ("source_file", "file_time")]
     winner = F.max(F.struct(F.col("file_time"), F.col("source_file"), row_digest(content).alias("_d")))
     return (

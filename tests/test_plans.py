@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from possum.operators import cleaning, star
+from possum.operators import cleaning, quality, star
 from possum.plans import jobs
 from tests import rows
 
@@ -56,3 +56,8 @@ def test_kpi_card_scans_tickets_once(spark, sf):
 def test_exports_are_not_sorted_before_they_are_dealt_out_by_key(spark, current):
     before_shuffle = _plan(current(spark)).rsplit("Exchange hashpartitioning", 1)[1]
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_only_repeated_sales_are_compared_for_conflicts(spark):
+    plan = _plan(quality.conflicting_reexports(cleaning.clean_tickets(rows.tickets(spark, rows.SAMPLE_SALES))))
+    assert "LeftSemi" in plan.split("Expand", 1)[1]
