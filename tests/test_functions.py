@@ -33,6 +33,20 @@ def test_title_case_runs_of_letters(spark):
     assert got == ["In-Store", "O'Neil", "3.5G Og Kush", None, None, "In Store", "E0412", "0073"]
 
 
+def test_title_case_of_short_and_odd_texts(spark):
+    """Texts made up to lie on both sides of the short way for a single run of letters."""
+    texts = ["li10000000175", "PICKUP", "  pick-up ", "42", "7up", "ab 1 ", "a b", "élan VITAL", "x\t", "-", "\x01a"]
+    assert _one(spark, texts, clean_text) == [
+        "Li10000000175", "Pickup", "Pick-Up", "42", "7Up", "Ab 1", "A B", "Élan Vital", "X", "-", "\x01A",
+    ]
+
+
+def test_numbers_and_flags_read_their_text_once(spark):
+    """Spark works out a column anew wherever an expression repeats it, millions of times in a load."""
+    for parse in (parse_money, parse_truncated_int, parse_flag):
+        assert str(parse(F.col("raw_text"))).count("raw_text") == 1
+
+
 def test_money_rule(spark):
     got = _one(spark, ["12.5", " 12.50 ", "-48.00", "$5", "NaN", "", None, "12"], parse_money)
     assert got == [Decimal("12.5000"), Decimal("12.5000"), Decimal("-48.0000"), Decimal(0), Decimal(0), Decimal(0),
